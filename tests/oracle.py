@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import duckdb
@@ -22,18 +23,28 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _value(v, digits):
+    if v is None or v is pd.NA or v is pd.NaT:
+        return None
+    if isinstance(v, (np.generic,)):
+        v = v.item()
+    if isinstance(v, (pd.Timestamp, dt.datetime, dt.date, np.datetime64)):
+        ts = pd.Timestamp(v)
+        return ts.tz_localize(None) if ts.tzinfo else ts
+    if isinstance(v, float):
+        return None if v != v else round(v, digits) + 0.0
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_value(x, digits) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _value(x, digits)) for k, x in v.items()))
+    return v
+
+
 def _normalise(pdf: pd.DataFrame, digits: int) -> pd.DataFrame:
-    out = pdf.copy()
-    for c in out.columns:
-        if pd.api.types.is_float_dtype(out[c]):
-            out[c] = out[c].round(digits)
-        elif out[c].dtype == object:
-            out[c] = out[c].map(lambda v: tuple(v) if isinstance(v, (list, np.ndarray)) else v)
-        if pd.api.types.is_datetime64_any_dtype(out[c]):
-            out[c] = pd.to_datetime(out[c]).dt.tz_localize(None) if getattr(out[c].dt, "tz", None) else out[c]
-    out = out.astype(object).where(out.notna(), None)
-    key = out.map(lambda v: (v is None, repr(v)))
-    order = key.apply(tuple, axis=1).sort_values().index
+    out = pd.DataFrame({c: pd.Series([_value(v, digits) for v in pdf[c].astype(object)], dtype=object)
+                        for c in pdf.columns})
+    key = out.apply(lambda row: tuple((v is None, repr(v)) for v in row), axis=1)
+    order = key.sort_values().index
     return out.loc[order].reset_index(drop=True)
 
 
