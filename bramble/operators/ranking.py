@@ -4,8 +4,10 @@
 single-task window: rows are range-partitioned and sorted, each partition
 numbers its rows locally, and the per-partition counts (one row per
 partition, so the broadcast is bounded by the partition count) give the
-offsets.  Both branches read the same range exchange within one query, so
-they see identical partitions.
+offsets.  The locally numbered rows are written to the shared checkpoint
+folder first: partition ids are only stable within one stage, and adaptive
+execution may coalesce the two readers of the range exchange differently,
+so both the counts and the final numbering read the stored ids.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bramble.session import checkpoint_root
+
 
 def global_row_number(df: DataFrame, order: Sequence[str], out: str, start: int = 1,
                       num_partitions: int | None = None) -> DataFrame:
@@ -28,6 +32,8 @@ def global_row_number(df: DataFrame, order: Sequence[str], out: str, start: int
              .withColumn("_pid", F.spark_partition_id())
              .withColumn("_pos", F.monotonically_increasing_id()))
     local = local.withColumn("_pos", F.col("_pos") - F.shiftleft(F.col("_pid").cast("long"), 33))
+    checkpoint_root(df.sparkSession)
+    local = local.checkpoint(eager=True)
     counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         F.col("_pid").alias("_opid"),
