@@ -12,6 +12,8 @@ each chain's visited pages so that a loop ends the chain.
 
 from __future__ import annotations
 
+import math
+
 import os
 from collections.abc import Iterator
 
@@ -96,7 +98,57 @@ def extract_body(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chain_order_of(links: DataFrame, checkpoint_every: int = 8) -> DataFrame:
-    """(start_url, depth, url) for every page reached from each chain start."""
+    """(start_url, depth, url) for every page reached from each chain start.
+
+    When no page is the older-posts target of two pages, chains never merge
+    and are ordered by pointer doubling in about log2(chain length) join
+    rounds; otherwise the chains are walked one step per round.
+    """
+    links = links.select("url", "next_url").cache()
+    known = links.select(F.col("url").alias("next_url"))
+    edges = (links.join(known.withColumn("_known", F.lit(True)), "next_url", "left")
+             .select("url", F.when(F.col("_known"), F.col("next_url")).alias("next_url")))
+    merges = edges.where(F.col("next_url").isNotNull()).groupBy("next_url").count().where(F.col("count") > 1)
+    if merges.isEmpty():
+        return _chain_order_by_doubling(edges)
+    return _chain_order_by_walking(links, checkpoint_every)
+
+
+def _chain_order_by_doubling(edges: DataFrame) -> DataFrame:
+    """Chain order when every page has at most one predecessor.
+
+    Each page holds (anc, dist): the page ``dist`` steps ahead.  A round
+    replaces it with its ancestor's ancestor, so after r rounds every page
+    sees 2^r steps ahead or the chain's last page.  A chain is then the pages
+    sharing a last page, ordered by their distance to it.  Pages on a cycle
+    never reach a last page and, having no chain start, are not reported.
+    """
+    spark = edges.sparkSession
+    checkpoint_root(spark)
+    n_pages = edges.count()
+    state = edges.select("url", F.coalesce("next_url", "url").alias("anc"),
+                         F.when(F.col("next_url").isNotNull(), 1).otherwise(0).alias("dist"),
+                         F.col("next_url").isNull().alias("done"))
+    for _ in range(max(1, math.ceil(math.log2(max(n_pages, 2)))) + 1):
+        ahead = state.select(F.col("url").alias("anc"), F.col("anc").alias("anc2"), F.col("dist").alias("dist2"),
+                             F.col("done").alias("done2"))
+        state = (state.join(ahead, "anc", "left")
+                 .select("url",
+                         F.when(F.col("done"), F.col("anc")).otherwise(F.col("anc2")).alias("anc"),
+                         F.when(F.col("done"), F.col("dist")).otherwise(F.col("dist") + F.col("dist2")).alias("dist"),
+                         (F.col("done") | F.col("done2")).alias("done")))
+        state = state.checkpoint(eager=True)
+        if state.where(~F.col("done")).isEmpty():
+            break
+    ended = state.where(F.col("done")).select("url", F.col("anc").alias("last"), "dist")
+    targets = edges.where(F.col("next_url").isNotNull()).select(F.col("next_url").alias("url"))
+    starts = ended.join(targets, "url", "left_anti").select(F.col("url").alias("start_url"), "last",
+                                                           F.col("dist").alias("start_dist"))
+    return (ended.join(starts, "last")
+            .select("start_url", (F.col("start_dist") - F.col("dist")).cast("int").alias("depth"), "url"))
+
+
+def _chain_order_by_walking(links: DataFrame, checkpoint_every: int) -> DataFrame:
     spark = links.sparkSession
     checkpoint_root(spark)
     links = links.select("url", "next_url").cache()

@@ -52,6 +52,24 @@ def test_chain_walk_handles_loops_and_merges(spark):
                           ("p", 0, "p"), ("p", 1, "q"), ("p", 2, "r"), ("s", 0, "s")])
 
 
+def test_chain_doubling_matches_walking(spark):
+    # made-up pages: a long chain, a one-page chain, a link to an uncrawled page, and a pure cycle
+    chain = [(f"c{i}", f"c{i + 1}") for i in range(37)] + [("c37", None)]
+    rows = chain + [("solo", None), ("s", "gone"), ("l1", "l2"), ("l2", "l1")]
+    links = spark.createDataFrame(rows, "url string, next_url string")
+    got = sorted(tuple(r) for r in S.chain_order_of(links).collect())
+    walked = sorted(tuple(r) for r in S._chain_order_by_walking(links, 4).collect())
+    assert got == walked
+    assert ("c0", 37, "c37") in got and ("solo", 0, "solo") in got and ("s", 0, "s") in got
+    assert not any(r[2] in ("l1", "l2") for r in got)
+
+
+def test_chain_order_matches_walking_on_crawl(spark, sf001):
+    links = S.pagination_links(spark, sf001)
+    assert sorted(map(tuple, S.chain_order_of(links).collect())) == sorted(
+        map(tuple, S._chain_order_by_walking(links, 8).collect()))
+
+
 def test_extraction_covers_every_listing(spark, sf001):
     pages = S.crawl_latest_pages(spark, sf001)
     listings = S.listings_of(pages).toPandas()
