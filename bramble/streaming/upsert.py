@@ -40,6 +40,7 @@ SESSION_KEYS = ["user_id", "session_number"]
 SESSION_COLUMNS = ["user_id", "session_number", "session_start_date", "pageviews", "domain", "received_at"]
 PREFERENCE = [("received_at", "max"), ("session_start_date", "max")]
 MAX_TOUCHED_DAYS = 100_000
+WRITERS_PER_DAY = 4
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -75,7 +76,10 @@ def merge_batch(batch: DataFrame, batch_id: int, table_dir: str, staging_root: s
         else:
             placed = None
             merged = incoming.withColumn("part_day", F.to_date("session_start_date"))
-        merged.write.mode("overwrite").partitionBy("part_day").parquet(staging)
+        # one task per day and salt bucket writes each day's files: few files per
+        # day, and a day holding a large share of the batch is still split four ways
+        salt = F.pmod(F.xxhash64(*SESSION_KEYS), F.lit(WRITERS_PER_DAY))
+        merged.repartition("part_day", salt).write.mode("overwrite").partitionBy("part_day").parquet(staging)
         if placed is not None:
             placed.unpersist()
     (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
