@@ -79,3 +79,24 @@ def test_daily_traffic_drops_rows_past_the_allowance(spark):
     traffic.start_update_log(traffic.daily_domain_traffic(stream), out, ckpt, "traffic_test").awaitTermination()
     got = read_update_log(spark, out, traffic.TRAFFIC_KEYS).select("day", "domain", "n_sessions", "pageviews")
     assert [tuple(r) for r in got.collect()] == [(dt.date(2024, 3, 1), "x.example", 2, 3)]
+
+
+def test_interaction_totals_count_a_redelivered_row_once(spark):
+    from bramble.streaming import readership
+    work = scratch_path(spark, "totals-test")
+    landing, out, ckpt = (os.path.join(work, p) for p in ("landing", "out", "checkpoint"))
+    schema = SCHEMAS["reading_exports"]
+    jan, feb = dt.date(2024, 1, 31), dt.date(2024, 2, 29)
+    deliveries = [
+        [("1.10", "/blog/a-1/", 3, None, 0, "jan.csv", jan), ("1.1", "/blog/a-1/", 1, 1, 1, "jan.csv", jan)],
+        [("1.10", "/blog/a-1/", 3, None, 0, "jan.csv", jan),   # the January row delivered again
+         ("1.10", "/blog/a-1/", 2, 2, 1, "feb.csv", feb)],
+    ]
+    for i, rows in enumerate(deliveries):
+        spark.createDataFrame(rows, schema).write.parquet(os.path.join(landing, f"d{i}"))
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(landing)
+        traffic.start_update_log(readership.interaction_totals(stream), out, ckpt, f"totals_{i}").awaitTermination()
+    got = sorted(tuple(r) for r in read_update_log(spark, out, readership.TOTALS_KEYS).select(
+        "client_id", "link", "pageviews", "q_pageviews", "reads", "last_export_date").collect())
+    # "1.10" and "1.1" are equal as numbers but are different clients
+    assert got == [("1.1", "/blog/a-1/", 1, 1, 1, jan), ("1.10", "/blog/a-1/", 5, 2, 1, feb)]
