@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session zone so epoch arithmetic is
 # explicit, adaptive execution for runtime join selection, partition
@@ -39,12 +40,15 @@ def build_session(master: str = "local[*]", app_name: str = "bramble",
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the cluster.
 
-    The folder comes from ``spark.checkpoint.dir``.  When it is unset (a
-    local test session) a fresh folder is made under the system temp dir and
-    recorded in the session, so every job of the session shares it.
+    The folder comes from ``spark.checkpoint.dir``.  Only a local session may
+    leave it unset: a fresh folder is then made under the system temp dir and
+    recorded in the session.  On a cluster each executor has its own disk, so
+    an unset folder is an error rather than a silent loss of files.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="bramble-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
@@ -52,11 +56,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder of the shared checkpoint folder for one job run."""
-    root = checkpoint_root(spark)
-    if "://" in root and not root.startswith("file:"):
-        import uuid
-        return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    local_root = root[len("file:"):] if root.startswith("file:") else root
-    os.makedirs(local_root, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=local_root)
+    """The path of a new sub-folder of the shared checkpoint folder; Spark's writer makes it."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh scratch table and read it back.
+
+    Later reads do not repeat the work, and a lost executor costs no more than
+    the tasks that it ran.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
