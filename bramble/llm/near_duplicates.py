@@ -13,7 +13,8 @@ link is verified on the full shingle sets.  Within a band's bucket only links
 to a few leaders are tested at a time, and texts that are already in one group
 are not compared again.  Rounds go on until every bucket lies in one group or
 all its pairs across groups were tested: no link is lost, and large groups of
-copies cost a few links per text instead of all pairs.
+copies cost a few links per text instead of all pairs.  The number of leaders
+grows from round to round, so even buckets of unlike texts need few rounds.
 """
 
 from __future__ import annotations
@@ -112,7 +113,7 @@ def connected(links: DataFrame) -> DataFrame:
             return roots
 
 
-def find_groups(documents: DataFrame, leaders: int = 16) -> DataFrame:
+def find_groups(documents: DataFrame, more_leaders: int = 16) -> DataFrame:
     """``doc_id``, ``text_key`` and ``group_id`` of every row: the smallest id among its near-duplicates.
 
     Equal texts are one node.  Texts without a word resemble only each other;
@@ -131,9 +132,9 @@ def find_groups(documents: DataFrame, leaders: int = 16) -> DataFrame:
     sets = stored(texts.select("text_key", shingle_set(F.col("text")).alias("shingles")).dropDuplicates(["text_key"]), "near-sets")
 
     open_ = members.select("bucket", "text_key", F.col("text_key").alias("root"))
-    links, first = None, True
+    links, leaders = None, 1
     while not open_.isEmpty():
-        heads = top_k_per_key(open_, ["bucket"], [F.col("text_key")], 1 if first else leaders, "place")
+        heads = top_k_per_key(open_, ["bucket"], [F.col("text_key")], leaders, "place")
         heads = heads.select("bucket", F.col("text_key").alias("a"), F.col("root").alias("root_a"))
         pairs = open_.join(heads, "bucket").where((F.col("root") != F.col("root_a")) & (F.col("a") != F.col("text_key")))
         pairs = pairs.select(F.least("a", "text_key").alias("a"), F.greatest("a", "text_key").alias("b")).distinct()
@@ -144,7 +145,7 @@ def find_groups(documents: DataFrame, leaders: int = 16) -> DataFrame:
         rest = rest.drop("root").join(groups.withColumnRenamed("node", "text_key"), "text_key", "left").select(
             "bucket", "text_key", F.coalesce("root", "text_key").alias("root"))
         split = rest.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        open_, first = stored(rest.join(split.select("bucket"), "bucket"), "near-open"), False
+        open_, leaders = stored(rest.join(split.select("bucket"), "bucket"), "near-open"), leaders * more_leaders
 
     ids = rows.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"))
     if links is None:
