@@ -50,7 +50,7 @@ class WindowNetwork:
         return np.where(self.words[at] == hashes, at, shared)
 
     def hidden(self, windows: np.ndarray) -> np.ndarray:
-        total = sum(table[ids] for table, ids in zip(self.context, windows.T))
+        total = sum(table.take(ids, axis=0) for table, ids in zip(self.context, windows.T))
         return np.concatenate([np.tanh(total), np.ones((len(total), 1), np.float32)], axis=1)
 
     def log_probability(self, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -62,7 +62,7 @@ class WindowNetwork:
             out[a:a + _BATCH] = chosen - np.log(np.exp(logits, out=logits).sum(axis=1))
         return out
 
-    def learn(self, windows: np.ndarray, targets: np.ndarray, rate: float = 0.5, size: int = 256) -> None:
+    def learn(self, windows: np.ndarray, targets: np.ndarray, rate: float = 0.5, size: int = 512) -> None:
         """One pass of gradient steps over small batches."""
         for a in range(0, len(targets), size):
             near, target = windows[a:a + size], targets[a:a + size]
@@ -71,9 +71,10 @@ class WindowNetwork:
             wrong /= wrong.sum(axis=1, keepdims=True)
             wrong[np.arange(len(target)), target] -= 1
             back = (wrong @ self.output[:-1].T) * (1 - hidden[:, :-1] ** 2)
-            self.output -= rate / len(target) * (hidden.T @ wrong)
+            self.output -= np.float32(rate / len(target)) * (hidden.T @ wrong)
+            step = (np.float32(rate / len(target)) * back).ravel()
             for table, ids in zip(self.context, near.T):
-                np.subtract.at(table, ids, rate / len(target) * back)
+                np.subtract.at(table.reshape(-1), (ids[:, None] * WIDTH + np.arange(WIDTH)).ravel(), step)
 
 
 def windows(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
