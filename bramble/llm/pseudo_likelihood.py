@@ -25,7 +25,7 @@ from bramble.llm.word_hashes import hashed_words
 from bramble.session import stored
 
 #: Ids: the frequent words, then the shared ids; one more id stands outside a text.
-FREQUENT, SHARED, WIDTH = 384, 128, 16
+FREQUENT, SHARED, MEMBERS, WIDTH = 384, 128, 32, 16
 OFFSETS = (-2, -1, 1, 2)
 #: Every such word of a text is a training target.  The windows around them cover all words.
 TARGET_STEP = 5
@@ -33,13 +33,28 @@ _IDS = FREQUENT + SHARED
 _BATCH = 2048
 
 
+def _by_class(targets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The positions of the targets of each class that occurs."""
+    order = np.argsort(targets, kind="stable")
+    cuts = np.searchsorted(targets[order], np.arange(0, _IDS + 1, MEMBERS))
+    return ((c, order[a:b]) for c, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b)
+
+
 @dataclass
 class WindowNetwork:
-    """Context tables per offset, and the output layer with its bias as the last row."""
+    """Context tables per offset, and output layers with their bias as the last row.
+
+    An id is predicted in two steps: its class, then its place in the class.
+    """
 
     words: np.ndarray
     context: np.ndarray
-    output: np.ndarray
+    classes: np.ndarray
+    members: np.ndarray
+
+    @property
+    def layers(self) -> list[np.ndarray]:
+        return [self.context, self.classes, self.members]
 
     def ids(self, hashes: np.ndarray) -> np.ndarray:
         """Ids of words; ``words`` holds the sorted hashes of the frequent ones."""
@@ -55,26 +70,48 @@ class WindowNetwork:
 
     def log_probability(self, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Of each target, given the ids around it."""
+        def chosen(hidden: np.ndarray, layer: np.ndarray, at: np.ndarray) -> np.ndarray:
+            logits = hidden @ layer
+            return logits[np.arange(len(at)), at] - np.log(np.exp(logits).sum(axis=1))
+
         out = np.empty(len(targets))
         for a in range(0, len(targets), _BATCH):
-            logits = self.hidden(windows[a:a + _BATCH]) @ self.output
-            chosen = logits[np.arange(len(logits)), targets[a:a + _BATCH]]
-            out[a:a + _BATCH] = chosen - np.log(np.exp(logits, out=logits).sum(axis=1))
+            hidden, target = self.hidden(windows[a:a + _BATCH]), targets[a:a + _BATCH]
+            part = chosen(hidden, self.classes, target // MEMBERS)
+            for c, rows in _by_class(target):
+                part[rows] += chosen(hidden[rows], self.members[c], target[rows] % MEMBERS)
+            out[a:a + _BATCH] = part
         return out
 
-    def learn(self, windows: np.ndarray, targets: np.ndarray, rate: float = 0.5, size: int = 512) -> None:
+    def learn(self, windows: np.ndarray, targets: np.ndarray, rate: float = 4.0, size: int = 512) -> None:
         """One pass of gradient steps over small batches."""
+        def step(hidden: np.ndarray, layer: np.ndarray, at: np.ndarray, rate: np.float32) -> np.ndarray:
+            wrong = np.exp(hidden @ layer)
+            wrong /= wrong.sum(axis=1, keepdims=True)
+            wrong[np.arange(len(at)), at] -= 1
+            back = wrong @ layer[:-1].T
+            layer -= rate * (hidden.T @ wrong)
+            return back
+
         for a in range(0, len(targets), size):
             near, target = windows[a:a + size], targets[a:a + size]
-            hidden = self.hidden(near)
-            wrong = np.exp(hidden @ self.output)
-            wrong /= wrong.sum(axis=1, keepdims=True)
-            wrong[np.arange(len(target)), target] -= 1
-            back = (wrong @ self.output[:-1].T) * (1 - hidden[:, :-1] ** 2)
-            self.output -= np.float32(rate / len(target)) * (hidden.T @ wrong)
-            step = (np.float32(rate / len(target)) * back).ravel()
+            pace, hidden = np.float32(rate / size), self.hidden(near)
+            back = step(hidden, self.classes, target // MEMBERS, pace)
+            for c, rows in _by_class(target):
+                back[rows] += step(hidden[rows], self.members[c], target[rows] % MEMBERS, pace)
+            change = (pace * back * (1 - hidden[:, :-1] ** 2)).ravel()
             for table, ids in zip(self.context, near.T):
-                np.subtract.at(table.reshape(-1), (ids[:, None] * WIDTH + np.arange(WIDTH)).ravel(), step)
+                np.subtract.at(table.reshape(-1), (ids[:, None] * WIDTH + np.arange(WIDTH)).ravel(), change)
+
+
+def untrained(words: np.ndarray, counts: np.ndarray) -> WindowNetwork:
+    """A network that knows how often each id occurs and nothing of contexts yet."""
+    share = (counts / counts.sum()).reshape(-1, MEMBERS)
+    classes = np.zeros((WIDTH + 1, len(share)), np.float32)
+    members = np.zeros((len(share), WIDTH + 1, MEMBERS), np.float32)
+    classes[-1], members[:, -1] = np.log(share.sum(axis=1)), np.log(share / share.sum(axis=1, keepdims=True))
+    context = np.random.default_rng(5).normal(0, 0.3, (len(OFFSETS), _IDS + 1, WIDTH)).astype(np.float32)
+    return WindowNetwork(words, context, classes, members)
 
 
 def windows(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -99,26 +136,21 @@ def count_words(documents: DataFrame) -> DataFrame:
 
 
 def start(counts: DataFrame) -> WindowNetwork:
-    """A network that knows the corpus frequencies and nothing of contexts yet."""
-    frequent = counts.orderBy(F.desc("count"), "word").limit(FREQUENT).collect()
-    words = np.sort(np.array([r["word"] for r in frequent], np.int64).view(np.uint64))
-    network = WindowNetwork(words, np.random.default_rng(5).normal(0, 0.3, (len(OFFSETS), _IDS + 1, WIDTH)).astype(np.float32),
-                            np.zeros((WIDTH + 1, _IDS), np.float32))
-    total = np.ones(_IDS)
-    own = {r["word"]: r["count"] for r in frequent}
-    for word, n in own.items():
-        total[network.ids(np.array([word], np.int64).view(np.uint64))[0]] += n
-    rest = counts.where(~F.col("word").isin(list(own))) if own else counts
+    """The untrained network of a corpus, from its word counts."""
+    frequent = {r["word"]: r["count"] for r in counts.orderBy(F.desc("count"), "word").limit(FREQUENT).collect()}
+    words = np.array(list(frequent), np.int64).view(np.uint64)
+    total, order = np.ones(_IDS), np.argsort(words)
+    total[:len(words)] += np.array(list(frequent.values()), float)[order]
+    rest = counts.where(~F.col("word").isin(list(frequent))) if frequent else counts
     for row in rest.groupBy(F.col("word").bitwiseAND(SHARED - 1).alias("shared")).agg(F.sum("count").alias("n")).collect():
         total[FREQUENT + row["shared"]] += row["n"]
-    network.output[-1] = np.log(total / total.sum())
-    return network
+    return untrained(words[order], total)
 
 
 def train(documents: DataFrame, network: WindowNetwork) -> WindowNetwork:
     """The average of the networks that the tasks reach from ``network`` over their own texts."""
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = WindowNetwork(network.words, network.context.copy(), network.output.copy())
+        own = WindowNetwork(network.words, *[layer.copy() for layer in network.layers])
         seen = 0
         for batch in batches:
             for _, hashes, offsets in hashed_words(batch.column(0)):
@@ -127,7 +159,7 @@ def train(documents: DataFrame, network: WindowNetwork) -> WindowNetwork:
                 own.learn(windows(ids, offsets)[targets], ids[targets])
                 seen += len(ids)
         if seen:
-            values = np.concatenate([own.context.ravel(), own.output.ravel()]).astype(float)
+            values = np.concatenate([layer.ravel() for layer in own.layers]).astype(float)
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values * seen), pa.array(np.full(len(values), seen))],
                                              ["at", "value", "seen"])
 
@@ -135,9 +167,8 @@ def train(documents: DataFrame, network: WindowNetwork) -> WindowNetwork:
     mean = parts.groupBy("at").agg((F.sum("value") / F.sum("seen")).alias("value")).toPandas().sort_values("at")["value"]
     if mean.empty:
         return network
-    cut = network.context.size
-    return WindowNetwork(network.words, mean.to_numpy(np.float32)[:cut].reshape(network.context.shape),
-                         mean.to_numpy(np.float32)[cut:].reshape(network.output.shape))
+    parts = np.split(mean.to_numpy(np.float32), np.cumsum([layer.size for layer in network.layers])[:-1])
+    return WindowNetwork(network.words, *[part.reshape(layer.shape) for part, layer in zip(parts, network.layers)])
 
 
 def score(text: Column, network: WindowNetwork) -> Column:
