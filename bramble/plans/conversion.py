@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bramble.functions.time import epoch_to_local
+from bramble.operators.dedupe import latest_by_key
 from bramble.operators.logistic import compress_binary, fit_logit, newton_logit
 from bramble.operators.sequence import ordered_scan
 from bramble.session import scratch_path
@@ -33,14 +34,16 @@ TRAINING_SCHEMA = ("datetime_session timestamp_ntz, user_id string, session_numb
 
 
 def session_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct sessions: (user_id, session_number, session_start_date, pageviews).
+    """One row per session: (user_id, session_number, session_start_date, pageviews).
 
-    Exact repeats are dropped; rows that differed only in columns the
-    analysis does not use collapse as well.
+    A session that was delivered again with corrections counts as it arrived
+    last.  Of versions that arrived together, the earliest start stays, then
+    the most pageviews.
     """
-    return (read_table(spark, data_dir, "web_sessions")
-            .select("user_id", "session_number", "session_start_date", "pageviews")
-            .distinct())
+    delivered = read_table(spark, data_dir, "web_sessions").select(
+        "user_id", "session_number", "session_start_date", "pageviews", "received_at")
+    return latest_by_key(delivered, ["user_id", "session_number"],
+                         [("received_at", "max"), ("session_start_date", "min")]).drop("received_at")
 
 
 def engagement_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,6 +155,7 @@ def conversion_bootstrap_band(spark: SparkSession, data_dir: str, replicates: in
     reps = compressed.withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))))
 
     def refit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["x", "y"])  # the draws must not depend on the order of a shuffle
         r = int(pdf["replicate"].iloc[0])
         rng = np.random.default_rng([seed, r])
         weights = rng.poisson(pdf["n"].to_numpy())
@@ -210,7 +214,6 @@ def pageviews_since_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_renumbering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive per-user session numbers in time order beside the delivered ones."""
-    from bramble.operators.dedupe import latest_by_key
     delivered = latest_by_key(read_table(spark, data_dir, "web_sessions"), ["user_id", "session_number"],
                               [("received_at", "max"), ("session_start_date", "min")])
     scanned = ordered_scan(delivered.select("user_id", "session_number", "session_start_date"),
@@ -225,7 +228,9 @@ def session_renumbering(spark: SparkSession, data_dir: str) -> DataFrame:
 # DuckDB statement of the training table over views named after the input
 # tables; it states the same result with plain window functions.
 TRAINING_TABLE_SQL = """
-WITH s AS (SELECT DISTINCT user_id, session_number, session_start_date, pageviews FROM web_sessions),
+WITH s AS (SELECT user_id, session_number, session_start_date, pageviews FROM web_sessions
+      QUALIFY row_number() OVER (PARTITION BY user_id, session_number
+          ORDER BY received_at DESC, session_start_date, pageviews DESC NULLS LAST) = 1),
 f AS (SELECT user_id, make_timestamp(min(engagement_unix_timestamp) * 1000000) AS fe
       FROM engagement_log GROUP BY user_id),
 k AS (SELECT s.*, f.fe FROM s JOIN f USING (user_id) WHERE s.session_start_date <= f.fe)
@@ -245,7 +250,9 @@ FROM (SELECT DISTINCT * FROM engagement_log) GROUP BY user_id
 """
 
 PAGEVIEWS_SINCE_ENGAGEMENT_SQL = """
-WITH s AS (SELECT DISTINCT user_id, session_number, session_start_date, pageviews FROM web_sessions),
+WITH s AS (SELECT user_id, session_number, session_start_date, pageviews FROM web_sessions
+      QUALIFY row_number() OVER (PARTITION BY user_id, session_number
+          ORDER BY received_at DESC, session_start_date, pageviews DESC NULLS LAST) = 1),
 n AS (SELECT *, lead(session_start_date) OVER (PARTITION BY user_id
              ORDER BY session_start_date, session_number) AS next_start FROM s),
 e AS (SELECT DISTINCT user_id, make_timestamp(engagement_unix_timestamp * 1000000) AS et FROM engagement_log),

@@ -1,8 +1,8 @@
 """Running per client and page totals of the reading exports, as a stream.
 
-Export rows stream in export order.  A row re-delivered in a later batch is
-recognised by the de-duplication state, which the event-time watermark on
-the export date keeps to the last ``redelivery_days`` of exports; rows are
+Export files may arrive in any order and at any time.  A row re-delivered in a
+later batch is recognised by the de-duplication state, which keeps every row
+seen; on a cluster this state belongs in the RocksDB state store.  Rows are
 then summed per (client_id, link) with the latest export date seen.  The
 aggregation combines partially before its shuffle, so a page that holds a
 large share of the rows (one hot article) costs no more than any other.
@@ -13,17 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bramble.functions.time import wall_clock_instant
-
 TOTALS_KEYS = ["client_id", "link"]
 
 
-def interaction_totals(exports: DataFrame, redelivery_days: int = 62) -> DataFrame:
+def interaction_totals(exports: DataFrame) -> DataFrame:
     """Streaming (client_id, link, pageviews, q_pageviews, reads, last_export_date), in update mode."""
-    rows = (exports.withColumn("_export_ts", wall_clock_instant(F.col("export_date").cast("timestamp_ntz")))
-            .withWatermark("_export_ts", f"{redelivery_days} days")
-            .dropDuplicates())
-    return rows.groupBy(*TOTALS_KEYS).agg(
+    return exports.dropDuplicates().groupBy(*TOTALS_KEYS).agg(
         F.coalesce(F.sum("pageviews"), F.lit(0)).cast("long").alias("pageviews"),
         F.coalesce(F.sum("q_pageviews"), F.lit(0)).cast("long").alias("q_pageviews"),
         F.coalesce(F.sum("reads"), F.lit(0)).cast("long").alias("reads"),

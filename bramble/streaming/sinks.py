@@ -31,8 +31,8 @@ def read_update_log(spark: SparkSession, path: str, keys: Sequence[str], schema:
     """The current table behind an update log: per key, the row of the latest batch."""
     try:
         log = spark.read.parquet(path)
-    except AnalysisException:
-        if schema is None:
+    except AnalysisException as error:
+        if schema is None or error.getCondition() != "PATH_NOT_FOUND":  # only a log without any batch is empty
             raise
         return spark.createDataFrame([], schema)
     log = log.withColumn("batch_id", F.col("batch_id").cast("long"))

@@ -86,5 +86,20 @@ def test_curve_and_band(spark, sf001):
 def test_export_round_trip(spark, sf001):
     back = conv.export_training_table(spark, sf001)
     original = conv.training_table(spark, sf001)
-    assert back.schema.simpleString() == original.schema.simpleString().replace("false", "true") or True
+    assert back.schema.simpleString() == original.schema.simpleString()
     assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
+
+
+def test_corrected_sessions_count_once(spark, odd):
+    for table in (conv.training_table(spark, odd), conv.pageviews_since_engagement(spark, odd)):
+        assert table.count() == table.select("user_id", "session_number").distinct().count()
+
+
+def test_band_does_not_depend_on_partitions(spark, sf0001):
+    bands, before = [], spark.conf.get("spark.sql.shuffle.partitions")
+    for partitions in ("3", "8"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        bands.append([(r.X, r.n_replicates, round(r.lower, 9), round(r.upper, 9)) for r in
+                      conv.conversion_bootstrap_band(spark, sf0001, replicates=20).orderBy("X").collect()])
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert bands[0] == bands[1]

@@ -86,11 +86,13 @@ def test_interaction_totals_count_a_redelivered_row_once(spark):
     work = scratch_path(spark, "totals-test")
     landing, out, ckpt = (os.path.join(work, p) for p in ("landing", "out", "checkpoint"))
     schema = SCHEMAS["reading_exports"]
-    jan, feb = dt.date(2024, 1, 31), dt.date(2024, 2, 29)
+    jan, feb, aug = dt.date(2024, 1, 31), dt.date(2024, 2, 29), dt.date(2024, 8, 31)
     deliveries = [
         [("1.10", "/blog/a-1/", 3, None, 0, "jan.csv", jan), ("1.1", "/blog/a-1/", 1, 1, 1, "jan.csv", jan)],
         [("1.10", "/blog/a-1/", 3, None, 0, "jan.csv", jan),   # the January row delivered again
          ("1.10", "/blog/a-1/", 2, 2, 1, "feb.csv", feb)],
+        [("1.1", "/blog/a-1/", 1, 0, 0, "aug.csv", aug)],
+        [("2.2", "/blog/a-1/", 7, 0, 0, "jan2.csv", jan)],   # arrives half a year late and still counts
     ]
     for i, rows in enumerate(deliveries):
         spark.createDataFrame(rows, schema).write.parquet(os.path.join(landing, f"d{i}"))
@@ -99,4 +101,5 @@ def test_interaction_totals_count_a_redelivered_row_once(spark):
     got = sorted(tuple(r) for r in read_update_log(spark, out, readership.TOTALS_KEYS).select(
         "client_id", "link", "pageviews", "q_pageviews", "reads", "last_export_date").collect())
     # "1.10" and "1.1" are equal as numbers but are different clients
-    assert got == [("1.1", "/blog/a-1/", 1, 1, 1, jan), ("1.10", "/blog/a-1/", 5, 2, 1, feb)]
+    assert got == [("1.1", "/blog/a-1/", 2, 1, 1, aug), ("1.10", "/blog/a-1/", 5, 2, 1, feb),
+                   ("2.2", "/blog/a-1/", 7, 0, 0, jan)]
