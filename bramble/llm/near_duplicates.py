@@ -123,7 +123,7 @@ def find_groups(documents: DataFrame, more_leaders: int = 16) -> DataFrame:
     rows = stored(documents.select("doc_id", key.alias("text_key"), band_keys(F.col("text")).alias("bands")), "near-rows")
     nodes = rows.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands"))
     keyed = nodes.select("text_key", "doc_id", F.explode("bands").alias("bucket"))
-    shared = keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
+    shared = keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = stored(keyed.join(shared, "bucket"), "near-buckets")
 
     wanted = members.select(F.col("text_key").alias("_key"), F.col("doc_id").alias("_id")).distinct()
@@ -131,10 +131,12 @@ def find_groups(documents: DataFrame, more_leaders: int = 16) -> DataFrame:
         wanted, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left_semi")
     sets = stored(texts.select("text_key", shingle_set(F.col("text")).alias("shingles")).dropDuplicates(["text_key"]), "near-sets")
 
-    open_ = members.select("bucket", "text_key", F.col("text_key").alias("root"))
+    # The text that others were copied from shares the most and the fullest buckets: it leads best.
+    central = members.groupBy("text_key").agg(F.sum("n").alias("weight"))
+    open_ = members.join(central, "text_key").select("bucket", "text_key", F.col("text_key").alias("root"), "weight")
     links, leaders = None, 1
     while not open_.isEmpty():
-        heads = top_k_per_key(open_, ["bucket"], [F.col("text_key")], leaders, "place")
+        heads = top_k_per_key(open_, ["bucket"], [F.desc("weight"), F.col("text_key")], leaders, "place")
         heads = heads.select("bucket", F.col("text_key").alias("a"), F.col("root").alias("root_a"))
         pairs = open_.join(heads, "bucket").where((F.col("root") != F.col("root_a")) & (F.col("a") != F.col("text_key")))
         pairs = pairs.select(F.least("a", "text_key").alias("a"), F.greatest("a", "text_key").alias("b")).distinct()
@@ -143,7 +145,7 @@ def find_groups(documents: DataFrame, more_leaders: int = 16) -> DataFrame:
         groups = connected(links)
         rest = open_.join(heads.select("bucket", F.col("a").alias("text_key")), ["bucket", "text_key"], "left_anti")
         rest = rest.drop("root").join(groups.withColumnRenamed("node", "text_key"), "text_key", "left").select(
-            "bucket", "text_key", F.coalesce("root", "text_key").alias("root"))
+            "bucket", "text_key", F.coalesce("root", "text_key").alias("root"), "weight")
         split = rest.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
         open_, leaders = stored(rest.join(split.select("bucket"), "bucket"), "near-open"), leaders * more_leaders
 
