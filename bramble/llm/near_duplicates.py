@@ -9,12 +9,13 @@ arrival comes later than every register, so long texts cost little more than
 one arrival per shingle.
 
 Texts that agree in a whole band of registers are candidates.  Each candidate
-link is verified on the full shingle sets.  Within a band's bucket only links
-to a few leaders are tested at a time, and texts that are already in one group
-are not compared again.  Rounds go on until every bucket lies in one group or
-all its pairs across groups were tested: no link is lost, and large groups of
-copies cost a few links per text instead of all pairs.  The number of leaders
-grows from round to round, so even buckets of unlike texts need few rounds.
+link is verified on the full shingle sets.  First every text of a band's bucket
+is compared with the bucket's most central text, its leader.  Two other texts
+of the bucket can only be similar if they share a shingle that the leader
+lacks, or if both are small enough for what they share with the leader.  So the
+bucket is split by such shingles, and only the texts that meet again are
+compared: no link is lost, and large groups of copies cost a few links per text
+instead of all pairs.
 """
 
 from __future__ import annotations
@@ -85,13 +86,70 @@ def shingle_set(text: Column) -> Column:
     return F.arrow_udf(_shingle_batch, "array<long>")(text)
 
 
-def verified(pairs: DataFrame, sets: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose shingle sets have Jaccard similarity ``least`` or more."""
+def with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) with their shingle sets and how many shingles they have in ``common``."""
     left = sets.select(F.col("text_key").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("text_key").alias("b"), F.col("shingles").alias("of_b"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.join(right, "b").join(left, "a").where(
-        common >= least * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
+    return pairs.join(right, "b").join(left, "a").withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
+
+
+def is_similar(least: float = SIMILARITY) -> Column:
+    """Whether the sets have Jaccard similarity ``least`` or more."""
+    return F.col("common") >= least * (F.size("of_a") + F.size("of_b") - F.col("common"))
+
+
+def compared_with_leaders(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Every text (``b``) of a bucket against the bucket's leader (``a``).
+
+    ``root`` is the leader for similar texts and the text itself for others.
+    ``others`` lists shingles that the leader lacks.  Of ``m`` such shingles, a
+    similar text of the bucket must share ``t`` or more, so it also shares one
+    of the first ``m - t + 1`` in a common order; only those are listed.
+    ``others`` is empty where the bucket has no third text.
+
+    The text that others were copied from shares the most and the fullest
+    buckets, so the largest ``weight`` leads.
+    """
+    heads = top_k_per_key(members, ["bucket"], [F.desc("weight"), F.col("text_key")], 1).select("bucket", F.col("text_key").alias("a"))
+    asked = members.join(heads, "bucket").where(F.col("a") != F.col("text_key")).groupBy(
+        "a", F.col("text_key").alias("b")).agg(F.max("n").alias("n"), F.any_value("weight").alias("weight"))
+    lacking = F.array_sort(F.array_except("of_b", "of_a"))
+    needed = F.greatest(F.lit(1), F.ceil(SIMILARITY * F.size("of_b") - F.col("common") - 1e-6)).cast("int")
+    return with_sets(asked, sets).select(
+        "a", "b", "weight", "common", F.size("of_a").alias("size_a"), F.size("of_b").alias("size_b"),
+        F.when(is_similar(), F.col("a")).otherwise(F.col("b")).alias("root"),
+        F.when(F.col("n") > 2, F.slice(lacking, F.lit(1), F.greatest(F.lit(0), F.size(lacking) - needed + 1))).alias("others"))
+
+
+def split_buckets(tested: DataFrame) -> DataFrame:
+    """Smaller buckets: the texts that share a shingle which their leader lacks, unless all are in one group."""
+    keyed = tested.select("a", F.explode("others").alias("shingle"), F.col("b").alias("text_key"), "root", "weight").select(
+        F.xxhash64("a", "shingle").alias("bucket"), "text_key", "root", "weight")
+    return keyed.join(mixed_buckets(keyed), "bucket")
+
+
+def mixed_buckets(members: DataFrame) -> DataFrame:
+    """The buckets whose texts are not yet all in one group."""
+    return members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
+
+
+def small_pairs(tested: DataFrame) -> DataFrame:
+    """Pairs that can be similar by shingles of their leader alone.
+
+    Both hold at most ``common`` of those, so their sizes must add up to little.
+    As one of the two is unlike the leader, the other is smaller than the leader.
+    """
+    several = tested.where(F.col("others").isNotNull())
+    small = several.where("size_b < size_a").select("a", F.col("b").alias("one"), F.col("common").alias("common_1"), F.col("size_b").alias("size_1"))
+    unlike = several.where("root = b").select("a", F.col("b").alias("two"), "common", "size_b")
+    enough = (F.col("size_1") + F.col("size_b")) * SIMILARITY <= (1 + SIMILARITY) * F.least("common_1", "common") + 1e-6
+    found = small.join(unlike, (small["a"] == unlike["a"]) & (F.col("one") != F.col("two")) & enough)
+    return found.select(F.least("one", "two").alias("a"), F.greatest("one", "two").alias("b")).distinct()
+
+
+def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) whose shingle sets are similar."""
+    return with_sets(pairs, sets).where(is_similar()).select("a", "b")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -113,7 +171,7 @@ def connected(links: DataFrame) -> DataFrame:
             return roots
 
 
-def find_groups(documents: DataFrame, more_leaders: int = 16) -> DataFrame:
+def find_groups(documents: DataFrame, leaders: int = 64) -> DataFrame:
     """``doc_id``, ``text_key`` and ``group_id`` of every row: the smallest id among its near-duplicates.
 
     Equal texts are one node.  Texts without a word resemble only each other;
@@ -131,31 +189,27 @@ def find_groups(documents: DataFrame, more_leaders: int = 16) -> DataFrame:
         wanted, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left_semi")
     sets = stored(texts.select("text_key", shingle_set(F.col("text")).alias("shingles")).dropDuplicates(["text_key"]), "near-sets")
 
-    # The text that others were copied from shares the most and the fullest buckets: it leads best.
-    central = members.groupBy("text_key").agg(F.sum("n").alias("weight"))
-    open_ = members.join(central, "text_key").select("bucket", "text_key", F.col("text_key").alias("root"), "weight")
-    links, leaders = None, 1
+    weights = members.groupBy("text_key").agg(F.sum("n").alias("weight"))
+    tested = stored(compared_with_leaders(members.join(weights, "text_key"), sets), "near-tested")
+    links = tested.where("root = a").select("a", "b").unionByName(stored(verified(small_pairs(tested), sets), "near-links"))
+    open_ = stored(split_buckets(tested), "near-open")
     while not open_.isEmpty():
         heads = top_k_per_key(open_, ["bucket"], [F.desc("weight"), F.col("text_key")], leaders, "place")
         heads = heads.select("bucket", F.col("text_key").alias("a"), F.col("root").alias("root_a"))
         pairs = open_.join(heads, "bucket").where((F.col("root") != F.col("root_a")) & (F.col("a") != F.col("text_key")))
         pairs = pairs.select(F.least("a", "text_key").alias("a"), F.greatest("a", "text_key").alias("b")).distinct()
-        found = stored(verified(pairs, sets), "near-links")
-        links = found if links is None else links.unionByName(found)
-        groups = connected(links)
-        rest = open_.join(heads.select("bucket", F.col("a").alias("text_key")), ["bucket", "text_key"], "left_anti")
-        rest = rest.drop("root").join(groups.withColumnRenamed("node", "text_key"), "text_key", "left").select(
+        links = links.unionByName(stored(verified(pairs, sets), "near-links"))
+        rest = stored(open_.join(heads.select("bucket", F.col("a").alias("text_key")), ["bucket", "text_key"], "left_anti"), "near-rest")
+        if rest.isEmpty():
+            break
+        rest = rest.drop("root").join(connected(links).withColumnRenamed("node", "text_key"), "text_key", "left").select(
             "bucket", "text_key", F.coalesce("root", "text_key").alias("root"), "weight")
-        split = rest.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        open_, leaders = stored(rest.join(split.select("bucket"), "bucket"), "near-open"), leaders * more_leaders
+        open_, leaders = stored(rest.join(mixed_buckets(rest), "bucket"), "near-open"), leaders * 16
 
     ids = rows.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"))
-    if links is None:
-        named = ids.select("text_key", F.col("doc_id").alias("group_id"))
-    else:
-        joined = ids.join(groups.withColumnRenamed("node", "text_key"), "text_key", "left").select(
-            "text_key", "doc_id", F.coalesce("root", "text_key").alias("root"))
-        named = joined.join(joined.groupBy("root").agg(F.min("doc_id").alias("group_id")), "root").select("text_key", "group_id")
+    joined = ids.join(connected(links).withColumnRenamed("node", "text_key"), "text_key", "left").select(
+        "text_key", "doc_id", F.coalesce("root", "text_key").alias("root"))
+    named = joined.join(joined.groupBy("root").agg(F.min("doc_id").alias("group_id")), "root").select("text_key", "group_id")
     return rows.select("doc_id", "text_key").join(named, "text_key")
 
 
