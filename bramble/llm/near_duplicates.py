@@ -122,9 +122,13 @@ def compared_with_leaders(members: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def split_buckets(tested: DataFrame) -> DataFrame:
-    """Smaller buckets: the texts that share a shingle which their leader lacks, unless all are in one group."""
-    keyed = tested.select("a", F.explode("others").alias("shingle"), F.col("b").alias("text_key"), "root", "weight").select(
-        F.xxhash64("a", "shingle").alias("bucket"), "text_key", "root", "weight")
+    """Smaller buckets: the texts that share a shingle which their leader lacks, unless all are in one group.
+
+    ``inside`` and ``outside`` count a text's shingles that the leader has and lacks.
+    """
+    keyed = tested.select("a", F.explode("others").alias("shingle"), F.col("b").alias("text_key"), "root", "weight",
+                          F.col("common").alias("inside"), (F.col("size_b") - F.col("common")).alias("outside")).select(
+        F.xxhash64("a", "shingle").alias("bucket"), "text_key", "root", "weight", "inside", "outside")
     return keyed.join(mixed_buckets(keyed), "bucket")
 
 
@@ -195,15 +199,19 @@ def find_groups(documents: DataFrame, leaders: int = 64) -> DataFrame:
     open_ = stored(split_buckets(tested), "near-open")
     while not open_.isEmpty():
         heads = top_k_per_key(open_, ["bucket"], [F.desc("weight"), F.col("text_key")], leaders, "place")
-        heads = heads.select("bucket", F.col("text_key").alias("a"), F.col("root").alias("root_a"))
-        pairs = open_.join(heads, "bucket").where((F.col("root") != F.col("root_a")) & (F.col("a") != F.col("text_key")))
+        heads = heads.select("bucket", F.col("text_key").alias("a"), F.col("root").alias("root_a"),
+                             F.col("inside").alias("inside_a"), F.col("outside").alias("outside_a"))
+        most = F.least("inside", "inside_a") + F.least("outside", "outside_a")  # that the two can have in common
+        sizes = F.col("inside") + F.col("outside") + F.col("inside_a") + F.col("outside_a")
+        pairs = open_.join(heads, (open_["bucket"] == heads["bucket"]) & (F.col("root") != F.col("root_a")) & (
+            F.col("a") != F.col("text_key")) & (SIMILARITY * sizes <= (1 + SIMILARITY) * most + 1e-6))
         pairs = pairs.select(F.least("a", "text_key").alias("a"), F.greatest("a", "text_key").alias("b")).distinct()
         links = links.unionByName(stored(verified(pairs, sets), "near-links"))
         rest = stored(open_.join(heads.select("bucket", F.col("a").alias("text_key")), ["bucket", "text_key"], "left_anti"), "near-rest")
         if rest.isEmpty():
             break
         rest = rest.drop("root").join(connected(links).withColumnRenamed("node", "text_key"), "text_key", "left").select(
-            "bucket", "text_key", F.coalesce("root", "text_key").alias("root"), "weight")
+            "bucket", "text_key", F.coalesce("root", "text_key").alias("root"), "weight", "inside", "outside")
         open_, leaders = stored(rest.join(mixed_buckets(rest), "bucket"), "near-open"), leaders * 16
 
     ids = rows.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"))
