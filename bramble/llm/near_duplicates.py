@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bramble.llm.tables import read, whole_text
@@ -198,16 +198,17 @@ def find_groups(documents: DataFrame, leaders: int = 64) -> DataFrame:
     links = tested.where("root = a").select("a", "b").unionByName(stored(verified(small_pairs(tested), sets), "near-links"))
     open_ = stored(split_buckets(tested), "near-open")
     while not open_.isEmpty():
-        heads = top_k_per_key(open_, ["bucket"], [F.desc("weight"), F.col("text_key")], leaders, "place")
-        heads = heads.select("bucket", F.col("text_key").alias("a"), F.col("root").alias("root_a"),
-                             F.col("inside").alias("inside_a"), F.col("outside").alias("outside_a"))
+        placed = open_.withColumn("place", F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight"), "text_key")))
+        heads = placed.where(F.col("place") <= leaders).select(
+            "bucket", F.col("place").alias("place_a"), F.col("text_key").alias("a"), F.col("root").alias("root_a"),
+            F.col("inside").alias("inside_a"), F.col("outside").alias("outside_a"))
         most = F.least("inside", "inside_a") + F.least("outside", "outside_a")  # that the two can have in common
         sizes = F.col("inside") + F.col("outside") + F.col("inside_a") + F.col("outside_a")
-        pairs = open_.join(heads, (open_["bucket"] == heads["bucket"]) & (F.col("root") != F.col("root_a")) & (
-            F.col("a") != F.col("text_key")) & (SIMILARITY * sizes <= (1 + SIMILARITY) * most + 1e-6))
+        pairs = placed.join(heads, (placed["bucket"] == heads["bucket"]) & (F.col("root") != F.col("root_a")) & (
+            F.col("place_a") < F.col("place")) & (SIMILARITY * sizes <= (1 + SIMILARITY) * most + 1e-6))
         pairs = pairs.select(F.least("a", "text_key").alias("a"), F.greatest("a", "text_key").alias("b")).distinct()
         links = links.unionByName(stored(verified(pairs, sets), "near-links"))
-        rest = stored(open_.join(heads.select("bucket", F.col("a").alias("text_key")), ["bucket", "text_key"], "left_anti"), "near-rest")
+        rest = stored(placed.where(F.col("place") > leaders).drop("place"), "near-rest")
         if rest.isEmpty():
             break
         rest = rest.drop("root").join(connected(links).withColumnRenamed("node", "text_key"), "text_key", "left").select(
