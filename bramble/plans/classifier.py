@@ -164,6 +164,23 @@ def svm_quadratic_lift(spark: SparkSession, data_dir: str, c: float = 1.0) -> Da
                       "train_accuracy")
 
 
+def classifier_formulas(spark: SparkSession, data_dir: str, c_values: Sequence[float] = (1000.0, 10.0),
+                        lifted_c: float = 1.0) -> DataFrame:
+    """Each fitted classifier as text, ``y = b + w_x1*x1 + w_x2*x2``, beside its coefficients.
+
+    x1 is length, x2 is width and x3, in the lifted model only, the squared radius.
+    """
+    plain = svm_linear_fit(spark, data_dir, c_values).select(
+        "dataset", "C", F.lit(False).alias("lifted"), "b", F.col("w_length").alias("w_x1"),
+        F.col("w_width").alias("w_x2"), F.lit(None).cast("double").alias("w_x3"))
+    lifted = svm_quadratic_lift(spark, data_dir, lifted_c).select(
+        F.lit("rings").alias("dataset"), F.lit(float(lifted_c)).alias("C"), F.lit(True).alias("lifted"), "b",
+        F.col("w_x").alias("w_x1"), F.col("w_y").alias("w_x2"), F.col("w_z").alias("w_x3"))
+    flat = F.format_string("y = %.2f + %.2f*x1 + %.2f*x2", "b", "w_x1", "w_x2")
+    third = F.when(F.col("lifted"), F.format_string(" + %.2f*x3", "w_x3")).otherwise("")
+    return plain.unionByName(lifted).withColumn("formula", F.concat(flat, third))
+
+
 def lifted_boundary(spark: SparkSession, data_dir: str, c: float = 1.0, resolution: int = 1000,
                     digits: int = 2) -> DataFrame:
     """Grid points where the fitted plane's height equals x² + y² at ``digits`` decimals.

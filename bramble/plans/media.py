@@ -78,6 +78,15 @@ def media_s_curve_model(spark: SparkSession, data_dir: str, L: float = 9.75, k:
     return _model_rows(spark, data_dir, "s_curve", {"L": L, "k": k, "x0": x0})
 
 
+def media_spend_response(spark: SparkSession, data_dir: str, levels: int = 110) -> DataFrame:
+    """Extra sales that the S-curve model predicts at GRP 0.0, 0.1, ..., per market; weekday effects are left out."""
+    scale = media_s_curve_model(spark, data_dir).where(F.col("term") == "s_curve").select("market_id", "estimate")
+    grid = scale.select("*", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("tenth"))
+    grid = grid.select("market_id", "estimate", (F.col("tenth") / 10).alias("radio_grp"))
+    return grid.select("market_id", "radio_grp",
+                       (F.col("estimate") * s_curve(F.col("radio_grp"), **MODEL_CURVE)).alias("extra_sales"))
+
+
 def media_log_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """log(1 + sales) on radio GRP and weekday indicators; negative sales left out."""
     days = usable_days(media_days(spark, data_dir)).where(F.col("sales") >= 0)
@@ -240,20 +249,42 @@ def run_media_days_ingest(spark: SparkSession, data_dir: str, out_dir: str | Non
     return spark.read.parquet(f"{out}/media_days")
 
 
-def merge_plan_revisions(plan: DataFrame) -> DataFrame:
-    """Current plan row per (market, air date): highest version, then latest write, then greater GRP.
+def merge_plan_revisions(revisions: DataFrame, plan: DataFrame | None = None) -> DataFrame:
+    """The plan table after ``revisions``: per (market, air date) the current row and every version seen.
 
-    A grouped maximum, so revisions can be merged in any order or batch split.
+    Current is the highest version, then the latest write, then the greater GRP.
+    Both columns combine in any order, so revisions can arrive in any order or
+    batch split, and a revision that is delivered again changes nothing.
     """
-    pref = F.struct("plan_version", "updated_at", "grp")
-    return (plan.groupBy("market_id", "air_date")
-            .agg(F.max(pref).alias("_c"), F.count_distinct("plan_version").alias("n_versions"))
-            .select("market_id", "air_date", F.col("_c.grp").alias("grp"), F.col("_c.plan_version").alias("plan_version"),
-                    F.col("_c.updated_at").alias("updated_at"), "n_versions"))
+    slots = revisions.select("market_id", "air_date", F.struct("plan_version", "updated_at", "grp").alias("current"),
+                             F.array("plan_version").alias("versions"))
+    known = slots if plan is None else slots.unionByName(plan)
+    return known.groupBy("market_id", "air_date").agg(
+        F.max("current").alias("current"), F.array_distinct(F.flatten(F.collect_set("versions"))).alias("versions"))
+
+
+def current_plan(plan: DataFrame) -> DataFrame:
+    """The current row of every slot of a plan table, and how many versions it has had."""
+    return plan.select("market_id", "air_date", "current.grp", "current.plan_version", "current.updated_at",
+                       F.size("versions").cast("long").alias("n_versions"))
 
 
 def radio_plan_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merge_plan_revisions(read_table(spark, data_dir, "radio_plan"))
+    return current_plan(merge_plan_revisions(read_table(spark, data_dir, "radio_plan")))
+
+
+def run_radio_plan_merge(spark: SparkSession, data_dir: str, plan_dir: str | None = None,
+                         out_dir: str | None = None) -> DataFrame:
+    """Merge the ``radio_plan`` revisions into the plan table at ``plan_dir`` and return its current rows.
+
+    The merged table is written to ``out_dir``, a new folder, so a job that
+    stops halfway leaves the earlier plan whole.  Without ``plan_dir`` the
+    revisions start a new plan.
+    """
+    out = out_dir or scratch_path(spark, "radio-plan")
+    plan = spark.read.parquet(plan_dir) if plan_dir else None
+    merge_plan_revisions(read_table(spark, data_dir, "radio_plan"), plan).write.parquet(out)
+    return current_plan(spark.read.parquet(out))
 
 
 def media_calendar_overlay(spark: SparkSession, data_dir: str) -> DataFrame:

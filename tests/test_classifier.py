@@ -84,3 +84,18 @@ def test_lifted_boundary_lies_on_paraboloid(spark, sf0001):
     assert np.allclose(pts["z"].round(2), pts["z_plane"].round(2))
     lift = K.svm_quadratic_lift(spark, sf0001).first()
     assert 0.0 <= lift.train_accuracy <= 1.0
+
+
+def test_formulas_state_the_fitted_coefficients(spark, sf0001):
+    rows = K.classifier_formulas(spark, sf0001).collect()
+    fitted = {(r.dataset, r.C, False): (r.b, r.w_length, r.w_width) for r in K.svm_linear_fit(spark, sf0001).collect()}
+    lifted = K.svm_quadratic_lift(spark, sf0001).first()
+    fitted["rings", 1.0, True] = (lifted.b, lifted.w_x, lifted.w_y, lifted.w_z)
+    assert len(rows) == len(fitted)
+    for r in rows:
+        values = fitted[r.dataset, r.C, r.lifted]
+        assert (r.b, r.w_x1, r.w_x2, r.w_x3)[:len(values)] == pytest.approx(values)
+        assert (r.w_x3 is None) == (not r.lifted)
+        first, *terms = r.formula.removeprefix("y = ").split(" + ")
+        assert [t.split("*")[1] for t in terms] == ["x1", "x2", "x3"][:len(values) - 1]
+        assert [float(first), *(float(t.split("*")[0]) for t in terms)] == pytest.approx(values, abs=0.00501)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from bramble.plans import media
 from tests.oracle import assert_matches, duck
@@ -74,3 +75,28 @@ def test_bins_edge_values(spark):
     s = spark.createDataFrame([(5.0,), (0.0,), (-1e6,)], "x double").select(
         s_curve(F.col("x")).alias("a"), s_curve(F.col("x"), zero_at_zero=True).alias("b")).collect()
     assert s[0].a == 5.0 and abs(s[1].a - 0.0193) < 1e-3 and s[1].b == 0.0 and s[2].a == 0.0
+
+
+@pytest.mark.parametrize("latest_first", [True, False])
+def test_plan_revisions_merge_in_any_order(spark, odd, tmp_path, latest_first):
+    revisions = spark.read.parquet(f"{odd}/radio_plan.parquet")
+    newer = F.col("plan_version") > 1
+    parts = [revisions.where(newer), revisions.where(~newer)]
+    plan = None
+    for i, part in enumerate((parts if latest_first else parts[::-1]) + parts[:1]):  # the last one is delivered twice
+        folder = str(tmp_path / f"delivery-{i}")
+        part.write.parquet(f"{folder}/radio_plan.parquet")
+        got = media.run_radio_plan_merge(spark, folder, plan, f"{folder}/plan")
+        plan = f"{folder}/plan"
+    assert_matches(got, media.RADIO_PLAN_LATEST_SQL, odd)
+
+
+def test_spend_response_is_the_curve_times_its_coefficient(spark, sf0001):
+    scale = {r.market_id: r.estimate for r in media.media_s_curve_model(spark, sf0001).where("term = 's_curve'").collect()}
+    got = media.media_spend_response(spark, sf0001).toPandas()
+    assert scale and set(got.market_id) == set(scale)
+    for market, rows in got.groupby("market_id"):
+        grp = np.sort(rows.radio_grp.to_numpy())
+        assert np.array_equal(grp, np.arange(110) / 10)
+        expected = scale[market] * 9.75 / (1 + np.exp(-1.4 * (grp - 5)))
+        assert np.allclose(rows.sort_values("radio_grp").extra_sales, expected)
