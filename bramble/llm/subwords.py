@@ -158,7 +158,7 @@ class Codec:
 
         def run(rows: pa.Array) -> pa.Array:
             library = _segmenter(model).library
-            return pa.array([library.decode(x.as_py() or []) for x in rows], pa.string())
+            return pa.array([library.decode(x.values.to_numpy().tolist() if x.is_valid else []) for x in rows], pa.string())
 
         return F.arrow_udf(run, "string")(ids)
 
