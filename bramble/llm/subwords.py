@@ -150,7 +150,8 @@ class Codec:
             return pa.array([np.array(segmenter.encode(" " + t) if (t := x.as_py()) else [], np.int32) for x in texts],
                             pa.list_(pa.int32()))
 
-        return F.arrow_udf(run, "array<int>")(text)
+        # Spark repeats a deterministic function for each use of its result, such as decoding it again.
+        return F.arrow_udf(run, "array<int>").asNondeterministic()(text)
 
     def decode(self, ids: Column) -> Column:
         """The text of each list of ids."""
