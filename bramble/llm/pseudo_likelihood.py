@@ -2,8 +2,11 @@
 
 A small network predicts each word from the two words before and after it.  The
 score of a text is the sum of these conditional log-probabilities.  The most
-frequent words of the corpus have ids of their own and all others share hashed
-ids, so every word is predicted.
+frequent words of the corpus have ids of their own, more of them the more
+distinct words there are.  All others share hashed ids.  The probability of a
+shared id is divided among its words by their counts, so every distinct word of
+the corpus has a probability of its own and a rare string is as unlikely as it
+is rare.
 
 Word counts and training both cover the whole corpus.  Training starts from
 the counts.  Each task then follows the gradient over its own texts, and Spark
@@ -14,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -24,20 +28,24 @@ from bramble.llm.tables import read
 from bramble.llm.word_hashes import hashed_words
 from bramble.session import stored
 
-#: Ids: the frequent words, then the shared ids; one more id stands outside a text.
-FREQUENT, SHARED, MEMBERS, WIDTH = 384, 128, 32, 16
+#: Ids: the frequent words (at least so many), then the shared ids; one more id stands outside a text.
+FREQUENT, SHARED, WIDTH = 384, 128, 16
 OFFSETS = (-2, -1, 1, 2)
 #: Every such word of a text is a training target.  The windows around them cover all words.
 TARGET_STEP = 5
-_IDS = FREQUENT + SHARED
 _BATCH = 2048
 
 
-def _by_class(targets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """The positions of the targets of each class that occurs."""
-    order = np.argsort(targets, kind="stable")
-    cuts = np.searchsorted(targets[order], np.arange(0, _IDS + 1, MEMBERS))
-    return ((c, order[a:b]) for c, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b)
+def id_sizes(distinct: int) -> tuple[int, int]:
+    """How many frequent words have an id of their own, and how many ids a class has.
+
+    The first follows the square root of the corpus's ``distinct`` words.
+    Classes grow with the ids, so that a prediction's two steps stay alike.
+    """
+    frequent, members = max(FREQUENT, isqrt(distinct)), 32
+    while members < SHARED and members ** 2 < 2 * (frequent + SHARED):
+        members *= 2
+    return -(-frequent // members) * members, members
 
 
 @dataclass
@@ -45,9 +53,12 @@ class WindowNetwork:
     """Context tables per offset, and output layers with their bias as the last row.
 
     An id is predicted in two steps: its class, then its place in the class.
+    ``words`` holds the sorted hashes of the frequent words, and ``pooled`` the
+    log of one more than the number of words behind each shared id.
     """
 
     words: np.ndarray
+    pooled: np.ndarray
     context: np.ndarray
     classes: np.ndarray
     members: np.ndarray
@@ -56,9 +67,23 @@ class WindowNetwork:
     def layers(self) -> list[np.ndarray]:
         return [self.context, self.classes, self.members]
 
+    @property
+    def outside(self) -> int:
+        """The id that stands beyond the ends of a text."""
+        return self.context.shape[1] - 1
+
+    @property
+    def first_shared(self) -> int:
+        return self.outside - SHARED
+
+    def by_class(self, targets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The positions of the targets of each class that occurs."""
+        order = np.argsort(targets, kind="stable")
+        cuts = np.searchsorted(targets[order], np.arange(0, self.outside + 1, self.members.shape[2]))
+        return ((c, order[a:b]) for c, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b)
+
     def ids(self, hashes: np.ndarray) -> np.ndarray:
-        """Ids of words; ``words`` holds the sorted hashes of the frequent ones."""
-        shared = FREQUENT + (hashes % np.uint64(SHARED)).astype(np.int64)
+        shared = self.first_shared + (hashes % np.uint64(SHARED)).astype(np.int64)
         if not len(self.words):
             return shared
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
@@ -74,12 +99,12 @@ class WindowNetwork:
             logits = hidden @ layer
             return logits[np.arange(len(at)), at] - np.log(np.exp(logits).sum(axis=1))
 
-        out = np.empty(len(targets))
+        out, members = np.empty(len(targets)), self.members.shape[2]
         for a in range(0, len(targets), _BATCH):
             hidden, target = self.hidden(windows[a:a + _BATCH]), targets[a:a + _BATCH]
-            part = chosen(hidden, self.classes, target // MEMBERS)
-            for c, rows in _by_class(target):
-                part[rows] += chosen(hidden[rows], self.members[c], target[rows] % MEMBERS)
+            part = chosen(hidden, self.classes, target // members)
+            for c, rows in self.by_class(target):
+                part[rows] += chosen(hidden[rows], self.members[c], target[rows] % members)
             out[a:a + _BATCH] = part
         return out
 
@@ -93,34 +118,35 @@ class WindowNetwork:
             layer -= rate * (hidden.T @ wrong)
             return back
 
+        members = self.members.shape[2]
         for a in range(0, len(targets), size):
             near, target = windows[a:a + size], targets[a:a + size]
             pace, hidden = np.float32(rate / size), self.hidden(near)
-            back = step(hidden, self.classes, target // MEMBERS, pace)
-            for c, rows in _by_class(target):
-                back[rows] += step(hidden[rows], self.members[c], target[rows] % MEMBERS, pace)
+            back = step(hidden, self.classes, target // members, pace)
+            for c, rows in self.by_class(target):
+                back[rows] += step(hidden[rows], self.members[c], target[rows] % members, pace)
             change = (pace * back * (1 - hidden[:, :-1] ** 2)).ravel()
             for table, ids in zip(self.context, near.T):
                 np.subtract.at(table.reshape(-1), (ids[:, None] * WIDTH + np.arange(WIDTH)).ravel(), change)
 
 
-def untrained(words: np.ndarray, counts: np.ndarray) -> WindowNetwork:
-    """A network that knows how often each id occurs and nothing of contexts yet."""
-    share = (counts / counts.sum()).reshape(-1, MEMBERS)
+def untrained(words: np.ndarray, counts: np.ndarray, size: int) -> WindowNetwork:
+    """A network that knows how often each id occurs and nothing of contexts yet; ``size`` ids make a class."""
+    share = (counts / counts.sum()).reshape(-1, size)
     classes = np.zeros((WIDTH + 1, len(share)), np.float32)
-    members = np.zeros((len(share), WIDTH + 1, MEMBERS), np.float32)
+    members = np.zeros((len(share), WIDTH + 1, size), np.float32)
     classes[-1], members[:, -1] = np.log(share.sum(axis=1)), np.log(share / share.sum(axis=1, keepdims=True))
-    context = np.random.default_rng(5).normal(0, 0.3, (len(OFFSETS), _IDS + 1, WIDTH)).astype(np.float32)
-    return WindowNetwork(words, context, classes, members)
+    context = np.random.default_rng(5).normal(0, 0.3, (len(OFFSETS), len(counts) + 1, WIDTH)).astype(np.float32)
+    return WindowNetwork(words, np.log(counts[-SHARED:]), context, classes, members)
 
 
-def windows(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The ids around every word; beyond the ends of a text stands the outside id."""
+def windows(ids: np.ndarray, offsets: np.ndarray, outside: int) -> np.ndarray:
+    """The ids around every word; beyond the ends of a text stands ``outside``."""
     owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    out = np.full((len(ids), len(OFFSETS)), _IDS)
+    out = np.full((len(ids), len(OFFSETS)), outside)
     for column, shift in enumerate(OFFSETS):
         near, here = (slice(0, shift), slice(-shift, None)) if shift < 0 else (slice(shift, None), slice(0, -shift))
-        out[here, column] = np.where(owner[near] == owner[here], ids[near], _IDS)
+        out[here, column] = np.where(owner[near] == owner[here], ids[near], outside)
     return out
 
 
@@ -137,26 +163,27 @@ def count_words(documents: DataFrame) -> DataFrame:
 
 def start(counts: DataFrame) -> WindowNetwork:
     """The untrained network of a corpus, from its word counts."""
-    frequent = {r["word"]: r["count"] for r in counts.orderBy(F.desc("count"), "word").limit(FREQUENT).collect()}
+    own, size = id_sizes(counts.count())
+    frequent = {r["word"]: r["count"] for r in counts.orderBy(F.desc("count"), "word").limit(own).collect()}
     words = np.array(list(frequent), np.int64).view(np.uint64)
-    total, order = np.ones(_IDS), np.argsort(words)
+    total, order = np.ones(own + SHARED), np.argsort(words)
     total[:len(words)] += np.array(list(frequent.values()), float)[order]
     rest = counts.where(~F.col("word").isin(list(frequent))) if frequent else counts
     for row in rest.groupBy(F.col("word").bitwiseAND(SHARED - 1).alias("shared")).agg(F.sum("count").alias("n")).collect():
-        total[FREQUENT + row["shared"]] += row["n"]
-    return untrained(words[order], total)
+        total[own + row["shared"]] += row["n"]
+    return untrained(words[order], total, size)
 
 
 def train(documents: DataFrame, network: WindowNetwork) -> WindowNetwork:
     """The average of the networks that the tasks reach from ``network`` over their own texts."""
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = WindowNetwork(network.words, *[layer.copy() for layer in network.layers])
+        own = WindowNetwork(network.words, network.pooled, *[layer.copy() for layer in network.layers])
         seen = 0
         for batch in batches:
             for _, hashes, offsets in hashed_words(batch.column(0)):
                 ids = own.ids(hashes)
                 targets = slice(seen % TARGET_STEP, None, TARGET_STEP)
-                own.learn(windows(ids, offsets)[targets], ids[targets])
+                own.learn(windows(ids, offsets, own.outside)[targets], ids[targets])
                 seen += len(ids)
         if seen:
             values = np.concatenate([layer.ravel() for layer in own.layers]).astype(float)
@@ -168,31 +195,54 @@ def train(documents: DataFrame, network: WindowNetwork) -> WindowNetwork:
     if mean.empty:
         return network
     parts = np.split(mean.to_numpy(np.float32), np.cumsum([layer.size for layer in network.layers])[:-1])
-    return WindowNetwork(network.words, *[part.reshape(layer.shape) for part, layer in zip(parts, network.layers)])
+    return WindowNetwork(network.words, network.pooled, *[part.reshape(layer.shape) for part, layer in zip(parts, network.layers)])
 
 
 def score(text: Column, network: WindowNetwork) -> Column:
-    """``n_words`` and ``log_probability`` (the sum over all words) of each text; 0 and 0 for a null or empty one."""
+    """``n_words``, ``log_probability`` (the sum over all words) and ``rare`` of each text; 0, 0 and none for a null or empty one.
+
+    ``rare`` lists the words with a shared id.  Each counts as if the corpus had
+    it once, which is also the share of a word that the corpus lacks;
+    ``score_texts`` adds what the real counts make of it.
+    """
     def run(texts: pa.Array) -> pa.Array:
-        counts, sums = [], []
+        counts, sums, rare, ends = [], [], [], [np.zeros(1, int)]
         for _, hashes, offsets in hashed_words(texts):
             ids = network.ids(hashes)
-            total = np.r_[0, np.cumsum(network.log_probability(windows(ids, offsets), ids))]
+            shared = ids >= network.first_shared
+            each = network.log_probability(windows(ids, offsets, network.outside), ids)
+            each[shared] -= network.pooled[ids[shared] - network.first_shared]
+            total = np.r_[0, np.cumsum(each)]
             counts.append(np.diff(offsets))
             sums.append(total[offsets[1:]] - total[offsets[:-1]])
-        return pa.StructArray.from_arrays([pa.array(np.concatenate([np.zeros(0, int), *counts])), pa.array(np.concatenate([np.zeros(0), *sums]))],
-                                          ["n_words", "log_probability"])
+            rare.append(hashes[shared].view(np.int64))
+            ends.append(ends[-1][-1] + np.r_[0, np.cumsum(shared)][offsets[1:]])
+        lists = pa.ListArray.from_arrays(pa.array(np.concatenate(ends), pa.int32()), pa.array(np.concatenate([np.zeros(0, int), *rare])))
+        return pa.StructArray.from_arrays([pa.array(np.concatenate([np.zeros(0, int), *counts])), pa.array(np.concatenate([np.zeros(0), *sums])), lists],
+                                          ["n_words", "log_probability", "rare"])
+
+    return F.arrow_udf(run, "n_words long, log_probability double, rare array<long>")(text)
+
 
-    return F.arrow_udf(run, "n_words long, log_probability double")(text)
+def score_texts(documents: DataFrame, network: WindowNetwork, counts: DataFrame) -> DataFrame:
+    """``documents`` without ``text``, with ``n_words`` and ``log_probability`` by the word ``counts`` of the corpus."""
+    keep = [c for c in documents.columns if c != "text"]
+    scored = stored(documents.select(*keep, F.monotonically_increasing_id().alias("_row"), score(F.col("text"), network).alias("_score")), "scores")
+    repeated = counts.where("count > 1").select("word", F.log("count").alias("gain"))
+    gains = (scored.select("_row", F.explode("_score.rare").alias("word")).join(repeated, "word")
+             .groupBy("_row").agg(F.sum("gain").alias("_gain")))
+    return scored.join(gains, "_row", "left").select(
+        *keep, "_score.n_words", (F.col("_score.log_probability") + F.coalesce("_gain", F.lit(0.0))).alias("log_probability"))
 
 
-def fit(documents: DataFrame) -> WindowNetwork:
-    """Count and train over all of ``documents``."""
-    return train(documents, start(stored(count_words(documents), "word-counts")))
+def fit(documents: DataFrame, counts: DataFrame | None = None) -> WindowNetwork:
+    """Train over all of ``documents``, from their word ``counts``."""
+    return train(documents, start(stored(count_words(documents), "word-counts") if counts is None else counts))
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pseudo-likelihood of every document of the ``documents`` table under a model of that table."""
     documents = read(spark, data_dir, "documents").select("doc_id", "text")
-    scored = documents.select("doc_id", score(F.col("text"), fit(documents)).alias("s")).select("doc_id", "s.*")
+    counts = stored(count_words(documents), "word-counts")
+    scored = score_texts(documents, fit(documents, counts), counts)
     return scored.withColumn("mean_log_probability", F.when(F.col("n_words") > 0, F.col("log_probability") / F.col("n_words")).otherwise(0.0))
