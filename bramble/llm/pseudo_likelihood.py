@@ -8,7 +8,7 @@ shared id is divided among its words by their counts, so every distinct word of
 the corpus has a probability of its own and a rare string is as unlikely as it
 is rare.
 
-Word counts and training both cover the whole corpus.  Training starts from
+Word counts and training both cover every word of the corpus.  Training starts from
 the counts.  Each task then follows the gradient over its own texts, and Spark
 averages the tasks' weights by the number of words that each predicted.
 """
@@ -31,8 +31,6 @@ from bramble.session import stored
 #: Ids: the frequent words (at least so many), then the shared ids; one more id stands outside a text.
 FREQUENT, SHARED, WIDTH = 384, 128, 16
 OFFSETS = (-2, -1, 1, 2)
-#: Every such word of a text is a training target.  The windows around them cover all words.
-TARGET_STEP = 5
 _BATCH = 2048
 
 
@@ -182,8 +180,7 @@ def train(documents: DataFrame, network: WindowNetwork) -> WindowNetwork:
         for batch in batches:
             for _, hashes, offsets in hashed_words(batch.column(0)):
                 ids = own.ids(hashes)
-                targets = slice(seen % TARGET_STEP, None, TARGET_STEP)
-                own.learn(windows(ids, offsets, own.outside)[targets], ids[targets])
+                own.learn(windows(ids, offsets, own.outside), ids)
                 seen += len(ids)
         if seen:
             values = np.concatenate([layer.ravel() for layer in own.layers]).astype(float)
