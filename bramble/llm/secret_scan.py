@@ -27,10 +27,12 @@ PATTERNS = {
     "hex": (re.compile(r"[0-9a-f]{24,}"), 24),
 }
 
-#: A string of 16 or more characters with a digit and a letter, at most 24 characters after a sensitive word.
+#: A string of 16 or more characters with a digit and a letter, at most 24 characters after a sensitive word in any case.
 CANDIDATE = re.compile(
-    r"""(?:auth|bearer|credential|cookie|private|passphrase|signature|access|session|client|pwd|key)[^\n]{0,24}?"""
-    r"""(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])([A-Za-z0-9+/_=-]{16,})""", re.A)
+    r"""(?i:auth|bearer|credential|cookie|private|passphrase|signature|access|session|client|pwd|key)[^\n]{0,24}?"""
+    r"""(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])([A-Za-z0-9+/_-][A-Za-z0-9+/_=-]{15,})""", re.A)
+#: Such a string without '=' inside: the value where a candidate is a whole ``name=value``.
+VALUE = re.compile(r"(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{16,}=*", re.A)
 
 #: Identifiers and phrases that are common in code and configuration.
 IDENTIFIERS = (
@@ -60,13 +62,19 @@ def novelty(text: str, start: int, end: int, compressor: zstandard.ZstdCompresso
     return (whole - rest) / (end - start)
 
 
+def candidates(text: str) -> list[tuple[int, int]]:
+    """Spans of the strings in a sensitive context, without the names that they are assigned to."""
+    return [span for m in CANDIDATE.finditer(text)
+            for span in [v.span() for v in VALUE.finditer(text, *m.span(1))] or [m.span(1)]]
+
+
 def find_secrets(text: str, compressor: zstandard.ZstdCompressor) -> tuple[list, list]:
     """Spans ``(start, kind number, kind, end)`` of the patterns, and those that compression adds."""
     base = [(m.start(), n, kind, m.end()) for n, (kind, (pattern, least)) in enumerate(PATTERNS.items())
             for m in pattern.finditer(text) if len(m[m.lastindex or 0]) >= least]
-    added = [(m.start(1), len(PATTERNS), "novel", m.end(1)) for m in CANDIDATE.finditer(text)
-             if not any(s < m.end(1) and m.start(1) < e for s, _, _, e in base)
-             and novelty(text, m.start(1), m.end(1), compressor) >= NOVELTY]
+    added = [(start, len(PATTERNS), "novel", end) for start, end in candidates(text)
+             if not any(s < end and start < e for s, _, _, e in base)
+             and novelty(text, start, end, compressor) >= NOVELTY]
     return sorted(base), sorted(added)
 
 
