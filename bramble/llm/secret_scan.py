@@ -56,10 +56,16 @@ def _compressor() -> zstandard.ZstdCompressor:
 
 
 def novelty(text: str, start: int, end: int, compressor: zstandard.ZstdCompressor) -> float:
-    """Compressed bytes that ``text[start:end]`` adds to the text around it, per character."""
-    before, after = text[max(0, start - CONTEXT_CHARS):start], text[end:end + CONTEXT_CHARS]
-    whole, rest = (len(compressor.compress(x.encode())) for x in (before + text[start:end] + after, before + after))
-    return (whole - rest) / (end - start)
+    """Compressed bytes that ``text[start:end]`` adds to the text around it, per character.
+
+    Other copies of the string are blanked out, as they would explain it.
+    """
+    string, size = text[start:end], end - start
+    reach = CONTEXT_CHARS + size  # holds any copy that the edge of the context cuts
+    before = text[max(0, start - reach):start].replace(string, " " * size)[-CONTEXT_CHARS:]
+    after = text[end:end + reach].replace(string, " " * size)[:CONTEXT_CHARS]
+    whole, rest = (len(compressor.compress(x.encode())) for x in (before + string + after, before + after))
+    return (whole - rest) / size
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
