@@ -150,8 +150,10 @@ def find_duplicates(documents: DataFrame) -> DataFrame:
 
 def deduplicate(documents: DataFrame) -> DataFrame:
     """``documents`` without the rows whose text an earlier id already has."""
-    dropped = find_duplicates(documents).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped")).distinct()
-    return documents.join(dropped, F.col("doc_id").eqNullSafe(F.col("_dropped")), "left_anti")
+    dropped = find_duplicates(documents).where(~F.col("kept")).select(
+        F.col("doc_id").alias("_dropped"), F.col("digest").alias("_digest")).distinct()
+    return documents.join(dropped, F.col("doc_id").eqNullSafe(F.col("_dropped")) & (
+        normalised_digest(whole_text()) == F.col("_digest")), "left_anti")
 
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -175,13 +175,17 @@ def connected(links: DataFrame) -> DataFrame:
             return roots
 
 
+def text_digest() -> Column:
+    return F.unhex(F.md5(F.encode(whole_text(), "UTF-8")))
+
+
 def find_groups(documents: DataFrame, leaders: int = 64) -> DataFrame:
     """``doc_id``, ``text_key`` and ``group_id`` of every row: the smallest id among its near-duplicates.
 
     Equal texts are one node.  Texts without a word resemble only each other;
     null counts as empty.  A group without any id has a null ``group_id``.
     """
-    key = F.unhex(F.md5(F.encode(whole_text(), "UTF-8")))
+    key = text_digest()
     rows = stored(documents.select("doc_id", key.alias("text_key"), band_keys(F.col("text")).alias("bands")), "near-rows")
     nodes = rows.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands"))
     keyed = nodes.select("text_key", "doc_id", F.explode("bands").alias("bucket"))
@@ -227,9 +231,9 @@ def keep_one(documents: DataFrame) -> DataFrame:
 
     Rows of a group without any id all stay.  Repeated rows of the kept id stay too.
     """
-    dropped = find_groups(documents).where(F.col("doc_id") != F.col("group_id")).select(
-        F.col("doc_id").alias("_dropped")).distinct()
-    return documents.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    dropped = find_groups(documents).where(~F.col("doc_id").eqNullSafe(F.col("group_id"))).select(
+        F.col("doc_id").alias("_dropped"), F.col("text_key").alias("_key")).distinct()
+    return documents.join(dropped, F.col("doc_id").eqNullSafe(F.col("_dropped")) & (text_digest() == F.col("_key")), "left_anti")
 
 
 def group_report(spark: SparkSession, data_dir: str) -> DataFrame:
