@@ -5,6 +5,9 @@ it looks for and the windows overlap, so one of them holds any whole notice.
 From that follows the least resemblance between the window and the notice, and
 from it the number of bands that finds the notice all but once in a million
 times.  The shingles of a found window are then compared with the notice.
+
+Notices of two versions share most of their words.  So a match must also hold
+one of the notice's version numbers with the words around it.
 """
 
 from __future__ import annotations
@@ -21,6 +24,8 @@ from bramble.llm.word_hashes import hashed_words, mix, shingles
 
 CONTAINMENT = 0.8
 MISS = 1e-6
+#: Most words between the opening sentence of a BSD license and the third clause that belongs to it.
+CLAUSE_REACH = 120
 
 #: Notices by SPDX identifier, as they stand in files and on pages.
 NOTICES = {
@@ -41,6 +46,7 @@ NOTICES = {
         "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
         "later version."],
     "GPL-2.0": [
+        "licensed under the GNU General Public License, version 2.",
         "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
         "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any "
         "later version."],
@@ -48,9 +54,12 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0.",
         "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "CC-BY-4.0": ["licensed under a Creative Commons Attribution 4.0 International License."],
-    "BSD-3-Clause": [
+    "BSD-2-Clause": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
         "following conditions are met:"],
+    "BSD-3-Clause": [  # the third clause, after the holder's name
+        "nor the names of its contributors may be used to endorse or promote products derived from this software without "
+        "specific prior written permission."],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "ISC": [
@@ -70,12 +79,23 @@ def _plain(texts: pa.Array) -> pa.Array:
     return pa.Array.from_buffers(pa.large_string(), len(column), [None, where, pa.py_buffer(data)], offset=column.offset)
 
 
+def _with_versions(words: list[str], k: int = 5) -> list[int]:
+    """The ``k``-word windows that hold a whole version number, such as ``2 0``."""
+    digits = [False, *(w.isdigit() for w in words), False]
+    starts = [i for i in range(len(words)) if digits[i + 1] and not digits[i]]
+    ends = [i + 1 for i in range(len(words)) if digits[i + 1] and not digits[i + 2]]
+    return [i for i in range(len(words) - k + 1) if any(i <= a and b <= i + k for a, b in zip(starts, ends))]
+
+
 class Notice:
-    """A notice's shingles, and the windows and bands that find it."""
+    """A notice's shingles, those with its version, and the windows and bands that find it."""
 
     def __init__(self, name: str, text: str):
-        _, words, offsets = next(hashed_words(_plain(pa.array([text]))))
-        self.name, self.shingles = name, np.unique(shingles(words, offsets)[0])
+        plain = _plain(pa.array([text]))
+        _, words, offsets = next(hashed_words(plain))
+        hashes = shingles(words, offsets)[0]
+        self.name, self.shingles = name, np.unique(hashes)
+        self.versions = hashes[_with_versions(plain[0].as_py().split())] if len(words) >= 5 else hashes[:0]
         size = len(self.shingles)
         self.step = max(1, size // 4)
         steps = ceil(size / self.step) + (self.step > 1)
@@ -128,7 +148,7 @@ def _matches(notice: Notice, hashes: np.ndarray, offset: int) -> list[dict]:
     while i < len(at):
         near = at[i:np.searchsorted(at, at[i] + reach)]
         share = len(np.unique(hashes[near])) / len(notice.shingles)
-        if share >= CONTAINMENT - 1e-9:
+        if share >= CONTAINMENT - 1e-9 and (not len(notice.versions) or np.isin(notice.versions, hashes[near]).any()):
             out.append({"license": notice.name, "start": int(offset + near[0]), "end": int(offset + near[-1] + 5), "containment": share})
             i += len(near)
         else:
@@ -136,6 +156,18 @@ def _matches(notice: Notice, hashes: np.ndarray, offset: int) -> list[dict]:
     return out
 
 
+def _with_clauses(found: list[dict]) -> list[dict]:
+    """One BSD-3-Clause match where the third clause follows the opening sentence that BSD-2-Clause also has."""
+    out: list[dict] = []
+    for match in found:
+        opening = next((m for m in reversed(out) if m["license"] == "BSD-2-Clause"), None)
+        if match["license"] == "BSD-3-Clause" and opening and 0 <= match["start"] - opening["end"] <= CLAUSE_REACH:
+            opening |= match | {"start": opening["start"], "containment": min(opening["containment"], match["containment"])}
+        else:
+            out.append(match)
+    return out
+
+
 def find_notices(notices: list[Notice], texts: pa.Array) -> list[list[dict]]:
     """The notices in each text, with their first word and the word after the last."""
     out: list[list[dict]] = [[] for _ in range(len(texts))]
@@ -147,7 +179,7 @@ def find_notices(notices: list[Notice], texts: pa.Array) -> list[list[dict]]:
                 low, high = max(a, bounds[text]), min(b, bounds[text + 1])
                 if low < high:
                     out[first + text] += _matches(notice, hashes[low:high], low - bounds[text])
-    return [sorted({(m["license"], m["start"], m["end"]): m for m in row}.values(), key=lambda m: (m["start"], m["end"], m["license"]))
+    return [_with_clauses(sorted({(m["license"], m["start"], m["end"]): m for m in row}.values(), key=lambda m: (m["start"], m["end"], m["license"])))
             for row in out]
 
 
