@@ -33,11 +33,12 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 from bramble.llm.tables import read
+from bramble.llm.word_hashes import runs_of_texts
 from bramble.session import stored
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
-#: Characters of text that a task aligns at once.
-STEP_CHARS = 10_000_000
+#: Bytes of text that a task aligns at once.
+STEP_BYTES = 2_000_000
 
 #: How byte-level BPE splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -191,14 +192,7 @@ def aligned(text: Column, tokenizers: Tokenizers) -> Column:
     """Counts, the digest of the groups, A's ids in exact groups, and the other pairs with how often each is linked."""
 
     def run(texts: pa.Array) -> pa.Array:
-        out, step, size = [], [], 0
-        for text in texts:
-            step.append(text.as_py())
-            size += len(step[-1] or "")
-            if size >= STEP_CHARS:
-                out.append(tokenizers.aligner.align(step))
-                step, size = [], 0
-        return pa.concat_arrays([*out, tokenizers.aligner.align(step)])
+        return pa.concat_arrays([tokenizers.aligner.align(part.to_pylist()) for part in runs_of_texts(texts, STEP_BYTES)])
 
     return F.arrow_udf(run, _FOUND_DDL)(text)
 

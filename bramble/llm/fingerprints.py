@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bramble.llm.word_hashes import hashed_words, shingles
+from bramble.llm.word_hashes import STEP_BYTES, hashed_words, runs_of_texts, shingles
 
 WIDE, LANES = 8, 128
 _SPLIT = WIDE * 8
@@ -38,6 +38,10 @@ def _unpacked(prints: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _fingerprint_batch(texts: pa.Array) -> pa.Array:
+    return pa.concat_arrays([_fingerprint_run(run) for run in runs_of_texts(texts, STEP_BYTES)])
+
+
+def _fingerprint_run(texts: pa.Array) -> pa.Array:
     if not len(texts):
         return pa.array([], pa.binary())
     lines = pc.split_pattern(texts.cast(pa.large_string()).fill_null(""), "\n")

@@ -12,6 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 STEP_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
@@ -33,6 +34,14 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.cumprod(np.r_[np.uint64(1), np.full(n - 1, b, np.uint64)]) for b in (_BASE, pow(_BASE, -1, 2**64)))
 
 
+def runs_of_texts(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """Consecutive parts of a column, each of about ``size`` bytes of text or one longer text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64))
+    cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), len(texts)]
+    for start, stop in zip(cuts, cuts[1:]):
+        yield texts.slice(start, stop - start)
+
+
 def hashed_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield ``(first text, word hashes, offsets)`` for consecutive runs of texts.
 

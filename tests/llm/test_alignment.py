@@ -85,6 +85,7 @@ def test_alignment_equals_a_walk_over_all_tokens(spark, sf0001, tokenizers, byte
 def test_small_steps_give_the_same_alignment(tokenizers, monkeypatch, spark):
     table = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "doc_id long, text string")
     whole = alignment.align_texts(table, tokenizers).orderBy("doc_id").collect()
+    monkeypatch.setattr(alignment, "STEP_BYTES", 10)
     assert alignment.align_texts(table.repartition(5), tokenizers).orderBy("doc_id").collect() == whole
 
 
