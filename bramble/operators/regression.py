@@ -47,7 +47,7 @@ def gram_by_group(df: DataFrame, group_cols: Sequence[str], terms: Mapping[str,
 
 FIT_SCHEMA = ("n_obs bigint, n_params int, estimate array<double>, std_error array<double>, "
               "t array<double>, p_value array<double>, r2 double, adj_r2 double, rss double, aic double, "
-              "condition_number double")
+              "condition_number double, tss double")
 
 
 def solve_ols(gram: DataFrame, group_cols: Sequence[str], all_terms: Sequence[str],
@@ -55,7 +55,9 @@ def solve_ols(gram: DataFrame, group_cols: Sequence[str], all_terms: Sequence[st
     """Fit ``model_terms`` (a subset of the Gram's terms) per group.
 
     Groups whose design is rank-deficient (fewer rows than terms, an all-zero
-    or constant column, or collinear columns) are left out.
+    or constant column, or collinear columns) are left out.  With as many rows
+    as terms the estimates are exact and have no standard errors: those, and
+    what rests on them, are null.
     """
     idx = [list(all_terms).index(t) for t in model_terms]
     full_p = len(all_terms)
@@ -79,7 +81,7 @@ def solve_ols(gram: DataFrame, group_cols: Sequence[str], all_terms: Sequence[st
 
 def _solve_one(xtx, xty, yty, sy, n, rank_tol):
     p = len(xty)
-    if n <= p:
+    if n < p:
         return None
     diag = np.diag(xtx)
     if np.any(diag <= 0):
@@ -93,18 +95,19 @@ def _solve_one(xtx, xty, yty, sy, n, rank_tol):
     rss = max(yty - 2.0 * beta @ xty + beta @ xtx @ beta, 0.0)
     tss = yty - sy * sy / n
     dof = n - p
-    sigma2 = rss / dof
-    cov = sigma2 * np.linalg.inv(xtx)
-    se = np.sqrt(np.maximum(np.diag(cov), 0.0))
-    t = np.where(se > 0, beta / np.where(se > 0, se, 1.0), np.nan)
-    pv = [student_t_two_sided_p(float(v), dof) for v in t]
     r2 = 1.0 - rss / tss if tss > 0 else float("nan")
-    adj = 1.0 - (1.0 - r2) * (n - 1) / dof if tss > 0 else float("nan")
-    aic = n * math.log(rss / n) + n * (1.0 + math.log(2.0 * math.pi)) + 2 * p if rss > 0 else float("-inf")
+    if dof:
+        se = np.sqrt(np.maximum(np.diag(rss / dof * np.linalg.inv(xtx)), 0.0))
+        t = np.where(se > 0, beta / np.where(se > 0, se, 1.0), np.nan)
+        errors = {"std_error": se.tolist(), "t": t.tolist(), "p_value": [student_t_two_sided_p(float(v), dof) for v in t],
+                  "adj_r2": 1.0 - (1.0 - r2) * (n - 1) / dof,
+                  "aic": n * math.log(rss / n) + n * (1.0 + math.log(2.0 * math.pi)) + 2 * p if rss > 0 else float("-inf")}
+    else:
+        errors = {"std_error": [None] * p, "t": [None] * p, "p_value": [None] * p, "adj_r2": None, "aic": None}
     raw_eig = np.linalg.eigvalsh(xtx)
     cond = math.sqrt(raw_eig.max() / raw_eig.min()) if raw_eig.min() > 0 else float("inf")
-    return {"n_obs": n, "n_params": p, "estimate": beta.tolist(), "std_error": se.tolist(), "t": t.tolist(),
-            "p_value": pv, "r2": r2, "adj_r2": adj, "rss": rss, "aic": aic, "condition_number": cond}
+    return {"n_obs": n, "n_params": p, "estimate": beta.tolist(), "r2": r2, "rss": rss, "tss": tss,
+            "condition_number": cond, **errors}
 
 
 def coefficient_rows(fits: DataFrame, group_cols: Sequence[str], model_terms: Sequence[str]) -> DataFrame:

@@ -65,3 +65,23 @@ def student_t_two_sided_p(t: float, dof: float) -> float:
     if not np.isfinite(t):
         return 0.0
     return regularized_beta(dof / 2.0, 0.5, dof / (dof + t * t))
+
+
+def student_t_quantile(share: float, dof: float) -> float:
+    """The value that Student's t exceeds in absolute terms with probability ``share``."""
+    low, high = 0.0, 1.0
+    while student_t_two_sided_p(high, dof) > share:
+        high *= 2.0
+    while high - low > 1e-15 * high:
+        middle = (low + high) / 2.0
+        if middle in (low, high):
+            break
+        low, high = (middle, high) if student_t_two_sided_p(middle, dof) > share else (low, middle)
+    return high
+
+
+def f_upper_tail(f: float, dof1: float, dof2: float) -> float:
+    """P(F >= f) for the F distribution with ``dof1`` and ``dof2`` degrees of freedom."""
+    if not np.isfinite(f):
+        return 0.0
+    return regularized_beta(dof2 / 2.0, dof1 / 2.0, dof2 / (dof2 + dof1 * max(f, 0.0)))
