@@ -8,14 +8,15 @@ of their weighted Jaccard similarity.  A shingle stops as soon as its next
 arrival comes later than every register, so long texts cost little more than
 one arrival per shingle.
 
-Texts that agree in a whole band of registers are candidates.  Each candidate
-link is verified on the full shingle sets.  First every text of a band's bucket
-is compared with the bucket's most central text, its leader.  Two other texts
-of the bucket can only be similar if they share a shingle that the leader
-lacks, or if both are small enough for what they share with the leader.  So the
-bucket is split by such shingles, and only the texts that meet again are
-compared: no link is lost, and large groups of copies cost a few links per text
-instead of all pairs.
+Texts that agree in a whole band of registers are candidates, and those of one
+bucket are verified on their full shingle sets, but not pair by pair.  Every text
+is reduced to its deviations: the shingles by which it differs from what most
+texts of the bucket hold.  Two texts differ in as many shingles as their
+deviations do, so a text whose deviations are few is compared with all others at
+once.  Any other two texts can only be similar if they share deviations.  They
+meet again in smaller buckets, one for each of their rarer deviations, with at
+most half the texts, until no two are left.  No link between groups is lost, and
+the work follows the number of texts rather than that of pairs.
 """
 
 from __future__ import annotations
@@ -86,74 +87,66 @@ def shingle_set(text: Column) -> Column:
     return F.arrow_udf(_shingle_batch, "array<long>")(text)
 
 
-def with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) with their shingle sets and how many shingles they have in ``common``."""
-    left = sets.select(F.col("text_key").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("text_key").alias("b"), F.col("shingles").alias("of_b"))
-    return pairs.join(right, "b").join(left, "a").withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
-
-
-def is_similar(least: float = SIMILARITY) -> Column:
-    """Whether the sets have Jaccard similarity ``least`` or more."""
-    return F.col("common") >= least * (F.size("of_a") + F.size("of_b") - F.col("common"))
+def compared_with_leaders(members: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Similar pairs (``a``, ``b``) of a bucket's leader and another text, and the buckets that hold more texts.
 
-
-def compared_with_leaders(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Every text (``b``) of a bucket against the bucket's leader (``a``).
-
-    ``root`` is the leader for similar texts and the text itself for others.
-    ``others`` lists shingles that the leader lacks.  Of ``m`` such shingles, a
-    similar text of the bucket must share ``t`` or more, so it also shares one
-    of the first ``m - t + 1`` in a common order; only those are listed.
-    ``others`` is empty where the bucket has no third text.
-
-    The text that others were copied from shares the most and the fullest
-    buckets, so the largest ``weight`` leads.
+    The text with the largest ``weight`` leads.  Buckets with one leader are
+    merged.  Their texts come with ``size``, the number of their shingles, and
+    ``deviations`` from the leader.
     """
     heads = top_k_per_key(members, ["bucket"], [F.desc("weight"), F.col("text_key")], 1).select("bucket", F.col("text_key").alias("a"))
-    asked = members.join(heads, "bucket").where(F.col("a") != F.col("text_key")).groupBy(
-        "a", F.col("text_key").alias("b")).agg(F.max("n").alias("n"), F.any_value("weight").alias("weight"))
-    lacking = F.array_sort(F.array_except("of_b", "of_a"))
-    needed = F.greatest(F.lit(1), F.ceil(SIMILARITY * F.size("of_b") - F.col("common") - 1e-6)).cast("int")
-    return with_sets(asked, sets).select(
-        "a", "b", "weight", "common", F.size("of_a").alias("size_a"), F.size("of_b").alias("size_b"),
-        F.when(is_similar(), F.col("a")).otherwise(F.col("b")).alias("root"),
-        F.when(F.col("n") > 2, F.slice(lacking, F.lit(1), F.greatest(F.lit(0), F.size(lacking) - needed + 1))).alias("others"))
-
-
-def split_buckets(tested: DataFrame) -> DataFrame:
-    """Smaller buckets: the texts that share a shingle which their leader lacks, unless all are in one group.
-
-    ``inside`` and ``outside`` count a text's shingles that the leader has and lacks.
-    """
-    keyed = tested.select("a", F.explode("others").alias("shingle"), F.col("b").alias("text_key"), "root", "weight",
-                          F.col("common").alias("inside"), (F.col("size_b") - F.col("common")).alias("outside")).select(
-        F.xxhash64("a", "shingle").alias("bucket"), "text_key", "root", "weight", "inside", "outside")
-    return keyed.join(mixed_buckets(keyed), "bucket")
+    asked = members.join(heads, "bucket").groupBy("a", F.col("text_key").alias("b")).agg(F.max("n").alias("n"))
+    left = sets.select(F.col("text_key").alias("a"), F.col("shingles").alias("of_a"))
+    right = sets.select(F.col("text_key").alias("b"), F.col("shingles").alias("of_b"))
+    compared = stored(asked.join(right, "b").join(left, "a").select(
+        "a", "b", "n", F.size("of_a").alias("size_a"), F.size("of_b").alias("size"),
+        F.array_union(F.array_except("of_a", "of_b"), F.array_except("of_b", "of_a")).alias("deviations")), "near-compared")
+    links = compared.where((F.col("a") != F.col("b")) & (F.size("deviations") <= allowed(F.col("size_a") + F.col("size"))))
+    return links.select("a", "b"), compared.where("n > 2").select(
+        F.xxhash64("a").alias("bucket"), F.col("b").alias("text_key"), "size", "deviations")
 
 
-def mixed_buckets(members: DataFrame) -> DataFrame:
-    """The buckets whose texts are not yet all in one group."""
-    return members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
+def allowed(sizes: Column) -> Column:
+    """In how many shingles two similar texts can differ, given the sum of their sizes."""
+    return (1 - SIMILARITY) / (1 + SIMILARITY) * sizes + 1e-6
 
 
-def small_pairs(tested: DataFrame) -> DataFrame:
-    """Pairs that can be similar by shingles of their leader alone.
+def split_buckets(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Similar pairs (``a``, ``b``) around the most central text of each bucket, and smaller buckets for the others.
 
-    Both hold at most ``common`` of those, so their sizes must add up to little.
-    As one of the two is unlike the leader, the other is smaller than the leader.
+    ``excess`` is how far a text's deviations exceed its part of the allowed
+    ones.  Two similar texts share deviations for half the sum of their
+    excesses at least, so in a common order, rarest first, they share one of the
+    first few.  Only the texts unlike the central one need to meet any other.
     """
-    several = tested.where(F.col("others").isNotNull())
-    small = several.where("size_b < size_a").select("a", F.col("b").alias("one"), F.col("common").alias("common_1"), F.col("size_b").alias("size_1"))
-    unlike = several.where("root = b").select("a", F.col("b").alias("two"), "common", "size_b")
-    enough = (F.col("size_1") + F.col("size_b")) * SIMILARITY <= (1 + SIMILARITY) * F.least("common_1", "common") + 1e-6
-    found = small.join(unlike, (small["a"] == unlike["a"]) & (F.col("one") != F.col("two")) & enough)
-    return found.select(F.least("one", "two").alias("a"), F.greatest("one", "two").alias("b")).distinct()
-
-
-def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose shingle sets are similar."""
-    return with_sets(pairs, sets).where(is_similar()).select("a", "b")
+    held = members.select("bucket", F.explode("deviations").alias("shingle")).groupBy("bucket", "shingle").agg(F.count(F.lit(1)).alias("f"))
+    held = stored(held.join(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")), "bucket"), "near-deviations")
+    usual = held.where("2 * f > n").groupBy("bucket").agg(F.collect_list("shingle").alias("usual"))
+    own, usual_or_none = F.col("deviations"), F.coalesce("usual", F.array().cast("array<bigint>"))
+    centred = members.join(usual, "bucket", "left").select(
+        "bucket", "text_key", "size", F.array_union(F.array_except(own, usual_or_none), F.array_except(usual_or_none, own)).alias("deviations"))
+    centred = stored(centred.withColumn("excess", F.size("deviations") - allowed(F.col("size"))), "near-centred")
+
+    central = centred.groupBy("bucket").agg(F.min(F.struct("excess", "text_key", "size", "deviations")).alias("central"))
+    apart = F.size("deviations") + F.size("central.deviations") - 2 * F.size(F.array_intersect("deviations", "central.deviations"))
+    tested = stored(centred.join(central, "bucket").select(
+        centred["*"], F.col("central.text_key").alias("a"), F.col("central.excess").alias("least"),
+        (apart <= allowed(F.col("size") + F.col("central.size"))).alias("near")), "near-tested")
+
+    shared = F.ceil(F.greatest(F.lit(1.0), (F.col("excess") + F.when(F.col("near"), -F.col("least")).otherwise(F.col("least"))) / 2) - 1e-3)
+    rarity = held.select("bucket", "shingle", F.when(F.expr("2 * f > n"), F.expr("n - f")).otherwise(F.col("f")).alias("f")).where("f > 1")
+    text = Window.partitionBy("bucket", "text_key")
+    meeting = (tested.withColumn("reach", F.size("deviations") - shared + 1).where("reach > 0")
+               .withColumn("shingle", F.explode("deviations")).join(rarity, ["bucket", "shingle"])
+               .withColumn("place", F.row_number().over(text.orderBy("f", "shingle")) + F.size("deviations") - F.count(F.lit(1)).over(text))
+               .where("place <= reach"))
+    smaller = stored(meeting.select(F.xxhash64("bucket", "shingle").alias("bucket"), "text_key", "size", "deviations",
+                                    F.when(F.col("near"), F.col("a")).otherwise(F.col("text_key")).alias("root")), "near-smaller")
+    # Buckets with the same texts do the same work, and those whose texts are in one group have none left.
+    told = smaller.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n"),
+                                         F.bit_xor(F.xxhash64("text_key")).alias("texts")).where("low < high")
+    open_ = smaller.join(told.groupBy("texts", "n").agg(F.min("bucket").alias("bucket")), "bucket", "left_semi").drop("root")
+    return tested.where(F.col("near") & (F.col("a") != F.col("text_key"))).select("a", F.col("text_key").alias("b")), open_
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -179,7 +172,7 @@ def text_digest() -> Column:
     return F.unhex(F.md5(F.encode(whole_text(), "UTF-8")))
 
 
-def find_groups(documents: DataFrame, leaders: int = 64) -> DataFrame:
+def find_groups(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``text_key`` and ``group_id`` of every row: the smallest id among its near-duplicates.
 
     Equal texts are one node.  Texts without a word resemble only each other;
@@ -198,26 +191,11 @@ def find_groups(documents: DataFrame, leaders: int = 64) -> DataFrame:
     sets = stored(texts.select("text_key", shingle_set(F.col("text")).alias("shingles")).dropDuplicates(["text_key"]), "near-sets")
 
     weights = members.groupBy("text_key").agg(F.sum("n").alias("weight"))
-    tested = stored(compared_with_leaders(members.join(weights, "text_key"), sets), "near-tested")
-    links = tested.where("root = a").select("a", "b").unionByName(stored(verified(small_pairs(tested), sets), "near-links"))
-    open_ = stored(split_buckets(tested), "near-open")
+    links, open_ = compared_with_leaders(members.join(weights, "text_key"), sets)
+    open_ = stored(open_, "near-open")
     while not open_.isEmpty():
-        placed = open_.withColumn("place", F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight"), "text_key")))
-        heads = placed.where(F.col("place") <= leaders).select(
-            "bucket", F.col("place").alias("place_a"), F.col("text_key").alias("a"), F.col("root").alias("root_a"),
-            F.col("inside").alias("inside_a"), F.col("outside").alias("outside_a"))
-        most = F.least("inside", "inside_a") + F.least("outside", "outside_a")  # that the two can have in common
-        sizes = F.col("inside") + F.col("outside") + F.col("inside_a") + F.col("outside_a")
-        pairs = placed.join(heads, (placed["bucket"] == heads["bucket"]) & (F.col("root") != F.col("root_a")) & (
-            F.col("place_a") < F.col("place")) & (SIMILARITY * sizes <= (1 + SIMILARITY) * most + 1e-6))
-        pairs = pairs.select(F.least("a", "text_key").alias("a"), F.greatest("a", "text_key").alias("b")).distinct()
-        links = links.unionByName(stored(verified(pairs, sets), "near-links"))
-        rest = stored(placed.where(F.col("place") > leaders).drop("place"), "near-rest")
-        if rest.isEmpty():
-            break
-        rest = rest.drop("root").join(connected(links).withColumnRenamed("node", "text_key"), "text_key", "left").select(
-            "bucket", "text_key", F.coalesce("root", "text_key").alias("root"), "weight", "inside", "outside")
-        open_, leaders = stored(rest.join(mixed_buckets(rest), "bucket"), "near-open"), leaders * 16
+        more, open_ = split_buckets(open_)
+        links, open_ = links.unionByName(more), stored(open_, "near-open")
 
     ids = rows.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"))
     joined = ids.join(connected(links).withColumnRenamed("node", "text_key"), "text_key", "left").select(
