@@ -86,6 +86,13 @@ def _settle_block(block: pd.DataFrame) -> pd.DataFrame:
     return block.assign(share=shares)[["doc_id", "source", "place", "size", "share", "last"]]
 
 
+def dealt_blocks(left: DataFrame, turn: int) -> DataFrame:
+    """The open units with the ``block`` that settles them; the blocks of one source go to different tasks."""
+    blocks = left.groupBy("place").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
+    dealt = left.join(blocks, "place").withColumn("draw", F.xxhash64("doc_id", "size", F.lit(turn)))
+    return dealt.withColumn("block", F.pmod("draw", "blocks")).withColumn("last", F.col("blocks") == 1).repartition("place", "block")
+
+
 def plan_mix(rows: DataFrame) -> DataFrame:
     """How often each document is taken, from rows of ``doc_id``, ``source`` and ``size``.
 
@@ -101,11 +108,7 @@ def plan_mix(rows: DataFrame) -> DataFrame:
     settled, left, turn = [], planned, 0
     while True:
         left = stored(left, "mix-open")
-        blocks = left.groupBy("place").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
-        dealt = (left.join(blocks, "place")
-                 .withColumn("draw", F.xxhash64("doc_id", "size", F.lit(turn)))
-                 .withColumn("block", F.pmod("draw", "blocks")).withColumn("last", F.col("blocks") == 1))
-        moved = stored(dealt.groupBy("place", "block").applyInPandas(_settle_block, _UNIT), "mix-settled")
+        moved = stored(dealt_blocks(left, turn).groupBy("place", "block").applyInPandas(_settle_block, _UNIT), "mix-settled")
         is_open = (F.col("share") > 0) & (F.col("share") < 1)
         settled.append(moved.where(~is_open))
         left, turn = moved.where(is_open).drop("last"), turn + 1
