@@ -5,10 +5,11 @@ digest, and each shard is a minimal perfect hash: every digest has a slot of
 its own in an array without gaps.  A slot stores the full digest and the id of
 the row that was kept.  A new digest finds its one possible slot and is then
 compared with the stored bytes, so a text that the index does not know is never
-mistaken for one that it does.  Unknown texts are grouped among themselves.
+mistaken for one that it does.  The index names the winner of every text that it
+knows; only the others are grouped, among themselves.
 
-Rows are reduced to one per digest before any shuffle, so a text that makes up
-a third of the table costs one row per task.
+Digests are reduced to one row each before they are looked up, so a text that
+makes up a third of the table costs one row per task.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ from bramble.session import stored
 #: Digests per shard of the index; a shard is built and searched by one task.
 SHARD_ROWS = 50_000
 
-_INDEX = "shard int, levels array<binary>, digests binary, keep_ids array<long>, counts array<long>"
-_FOUND = "digest binary, keep_id long, group_size long"
+_INDEX = "shard int, levels array<binary>, digests binary, keep_ids array<long>"
+_FOUND = "digest binary, group_size long, known boolean, keep_id long"
 
 
 def normalised_digest(text: Column) -> Column:
@@ -80,29 +81,21 @@ def _build_shard(shard: pd.DataFrame) -> pd.DataFrame:
     order = np.argsort(find_slots(levels, digests))
     packed = [len(x).to_bytes(8, "little") + np.packbits(x).tobytes() for x in levels]
     return pd.DataFrame({"shard": [shard["shard"].iloc[0]], "levels": [packed], "digests": [digests[order].tobytes()],
-                         "keep_ids": [shard["keep_id"].to_numpy()[order]], "counts": [shard["group_size"].to_numpy()[order]]})
+                         "keep_ids": [shard["keep_id"].to_numpy()[order]]})
 
 
 def _look_up(new: pd.DataFrame, index: pd.DataFrame) -> pd.DataFrame:
-    """Known digests take the stored winner; unknown ones keep their own."""
-    new = new[["digest", "keep_id", "group_size"]]
-    if not len(new) or not len(index):
-        return new
-    levels = [np.unpackbits(np.frombuffer(x[8:], np.uint8), count=int.from_bytes(x[:8], "little")).astype(bool)
-              for x in map(bytes, index["levels"].iloc[0])]
-    stored_digests = np.frombuffer(index["digests"].iloc[0], np.uint8).reshape(-1, 32)
-    digests = _matrix(new["digest"])
-    slots = find_slots(levels, digests)
-    known = (slots >= 0) & (stored_digests[slots] == digests).all(axis=1)
-    keep, size = new["keep_id"].to_numpy().copy(), new["group_size"].to_numpy().copy()
-    keep[known] = np.minimum(keep[known], np.asarray(index["keep_ids"].iloc[0])[slots[known]])
-    size[known] += np.asarray(index["counts"].iloc[0])[slots[known]]
-    return pd.DataFrame({"digest": new["digest"], "keep_id": keep, "group_size": size})
-
-
-def _groups(digests: DataFrame) -> DataFrame:
-    return digests.groupBy("digest").agg(F.coalesce(F.min("doc_id"), F.lit(_NO_ID)).alias("keep_id"),
-                                         F.count(F.lit(1)).alias("group_size"))
+    """Whether the index knows each digest, and the winner that its slot names."""
+    known, keep = np.zeros(len(new), bool), np.full(len(new), _NO_ID)
+    if len(new) and len(index):
+        levels = [np.unpackbits(np.frombuffer(x[8:], np.uint8), count=int.from_bytes(x[:8], "little")).astype(bool)
+                  for x in map(bytes, index["levels"].iloc[0])]
+        slot_digests = np.frombuffer(index["digests"].iloc[0], np.uint8).reshape(-1, 32)
+        digests = _matrix(new["digest"])
+        slots = find_slots(levels, digests)
+        known = (slots >= 0) & (slot_digests[slots] == digests).all(axis=1)
+        keep[known] = np.asarray(index["keep_ids"].iloc[0])[slots[known]]
+    return pd.DataFrame({"digest": new["digest"], "group_size": new["group_size"], "known": known, "keep_id": keep})
 
 
 #: Stands for a null id inside the index; larger than any id, so that a real one wins.
@@ -113,38 +106,42 @@ def _shard(shards: int) -> Column:
     return F.pmod(F.xxhash64("digest"), F.lit(shards)).cast("int").alias("shard")
 
 
+def _winners(digests: DataFrame) -> DataFrame:
+    return digests.groupBy("digest").agg(F.coalesce(F.min("doc_id"), F.lit(_NO_ID)).alias("keep_id"))
+
+
 def build_index(digests: DataFrame, shards: int) -> DataFrame:
     """Index the distinct digests of ``digests`` (``doc_id``, ``digest``); the smallest id is the winner."""
-    groups = _groups(digests).select(_shard(shards), "*")
-    return groups.groupBy("shard").applyInPandas(_build_shard, _INDEX)
+    return _winners(digests).select(_shard(shards), "*").groupBy("shard").applyInPandas(_build_shard, _INDEX)
 
 
 def resolve(digests: DataFrame, index: DataFrame, shards: int) -> DataFrame:
-    """Winner and group size of each distinct digest of new rows, given the ``index`` of earlier ones."""
-    groups = _groups(digests).select(_shard(shards), "*")
-    return groups.groupBy("shard").cogroup(index.groupBy("shard")).applyInPandas(_look_up, _FOUND)
+    """``digest``, ``group_size`` and ``keep_id`` of each distinct digest of ``digests``.
+
+    The ``index`` names the winner of those that it knows, and the smallest id
+    wins among the others.
+    """
+    sizes = digests.groupBy("digest").agg(F.count(F.lit(1)).alias("group_size")).select(_shard(shards), "*")
+    found = stored(sizes.groupBy("shard").cogroup(index.groupBy("shard")).applyInPandas(_look_up, _FOUND), "digests-found")
+    fresh = found.where("not known").select("digest", "group_size")
+    return found.where("known").select("digest", "group_size", "keep_id").unionByName(
+        fresh.join(_winners(digests.join(fresh, "digest", "left_semi")), "digest"))
 
 
 def find_duplicates(documents: DataFrame) -> DataFrame:
     """Each row's id and digest with the id that stays for its text, the group's size and whether the row stays.
 
-    The lower half of the ids is indexed as the known texts and the upper half
-    is looked up in it, as a new delivery would be.  A null text counts as
+    The lower half of the ids is indexed as the known texts, and all texts are
+    looked up in it, as new deliveries would be.  A null text counts as
     empty.  Rows with a null id stay only if no row of the group has an id.
     Repeated rows with the winning id all stay: they cannot be told apart by id.
     """
     digests = stored(documents.select("doc_id", normalised_digest(whole_text()).alias("digest")), "digests")
     size = digests.agg(F.count(F.lit(1)).alias("rows"), F.percentile_approx("doc_id", 0.5, 1000).alias("middle")).first()
     shards = 1 + size["rows"] // SHARD_ROWS
-    known = F.coalesce(F.col("doc_id") <= F.lit(size["middle"]), F.lit(False))
-    old, new = digests.where(known), digests.where(~known)
-    index = stored(build_index(old, shards), "digest-index")
-    found = stored(resolve(new, index, shards), "digests-found")
-    # A known text that came again is described by the lookup, any other by its own group.
-    winners = (_groups(old).unionByName(found).groupBy("digest")
-               .agg(F.min("keep_id").alias("keep_id"), F.max("group_size").alias("group_size")))
+    index = stored(build_index(digests.where(F.col("doc_id") <= F.lit(size["middle"])), shards), "digest-index")
     keep = F.when(F.col("keep_id") != _NO_ID, F.col("keep_id"))
-    return digests.join(winners, "digest").select(
+    return digests.join(resolve(digests, index, shards), "digest").select(
         "doc_id", keep.alias("keep_id"), "group_size", F.col("doc_id").eqNullSafe(keep).alias("kept"), "digest")
 
 
