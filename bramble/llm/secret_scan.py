@@ -10,7 +10,9 @@ a random key costs nearly its full length.
 
 from __future__ import annotations
 
+import bisect
 import hashlib
+import itertools
 import re
 
 import pyarrow as pa
@@ -27,12 +29,15 @@ PATTERNS = {
     "hex": (re.compile(r"[0-9a-f]{24,}"), 24),
 }
 
-#: A string of 16 or more characters with a digit and a letter, at most 24 characters after a sensitive word in any case.
-CANDIDATE = re.compile(
-    r"""(?i:auth|bearer|credential|cookie|private|passphrase|signature|access|session|client|pwd|key)[^\n]{0,24}?"""
-    r"""(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])([A-Za-z0-9+/_-][A-Za-z0-9+/_=-]{15,})""", re.A)
-#: Such a string without '=' inside: the value where a candidate is a whole ``name=value``.
-VALUE = re.compile(r"(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{16,}=*", re.A)
+#: Sensitive words in any case; a candidate starts at most ``REACH`` characters after one, on the same line.
+CONTEXT = re.compile(r"(?=(?i:(auth|bearer|credential|cookie|private|passphrase|signature|access|session|client|pwd|key)))", re.A)
+REACH = 24
+#: Characters of keys; a candidate has 16 or more, a digit and a letter among them, and does not start with '='.
+RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}", re.A)
+START = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]", re.A)
+#: A part of a candidate between equals signs: the value where the candidate is a whole ``name=value``.
+VALUE = re.compile(r"[A-Za-z0-9+/_-]{16,}=*", re.A)
+_DIGIT, _LETTER = re.compile("[0-9]"), re.compile("[A-Za-z]")
 
 #: Identifiers and phrases that are common in code and configuration.
 IDENTIFIERS = (
@@ -68,20 +73,47 @@ def novelty(text: str, start: int, end: int, compressor: zstandard.ZstdCompresso
     return (whole - rest) / size
 
 
+def _runs(text: str) -> list[tuple[int, int, int]]:
+    """Start and end of each run of key characters, and the last place where a candidate in it can start."""
+    found = []
+    for m in RUN.finditer(text):
+        run = m[0][::-1]  # from the end, where the last digit and letter are near
+        digit, letter = _DIGIT.search(run), _LETTER.search(run)
+        if digit and letter:
+            found.append((m.start(), m.end(), m.end() - 1 - max(digit.start(), letter.start(), 15)))
+    return found
+
+
 def candidates(text: str) -> list[tuple[int, int]]:
-    """Spans of the strings in a sensitive context, without the names that they are assigned to."""
-    return [span for m in CANDIDATE.finditer(text)
-            for span in [v.span() for v in VALUE.finditer(text, *m.span(1))] or [m.span(1)]]
+    """Spans of the strings in a sensitive context, without the names that they are assigned to.
+
+    Each run of characters is read once, so the time grows with the text.
+    """
+    runs, found, done = _runs(text), [], 0
+    ends = [end for _, end, _ in runs]
+    for word in CONTEXT.finditer(text) if runs else ():
+        after = word.end(1)
+        if word.start() < done:
+            continue
+        line = text.find("\n", after, after + REACH)
+        for start in START.finditer(text, after, (after + REACH if line < 0 else line) + 1):
+            run = bisect.bisect_right(ends, start.start())
+            if run < len(runs) and runs[run][0] <= start.start() <= runs[run][2]:
+                done = ends[run]
+                span = (start.start(), done)
+                found += [v.span() for v in VALUE.finditer(text, *span) if _DIGIT.search(v[0]) and _LETTER.search(v[0])] or [span]
+                break
+    return found
 
 
 def find_secrets(text: str, compressor: zstandard.ZstdCompressor) -> tuple[list, list]:
     """Spans ``(start, kind number, kind, end)`` of the patterns, and those that compression adds."""
-    base = [(m.start(), n, kind, m.end()) for n, (kind, (pattern, least)) in enumerate(PATTERNS.items())
-            for m in pattern.finditer(text) if len(m[m.lastindex or 0]) >= least]
+    base = sorted((m.start(), n, kind, m.end()) for n, (kind, (pattern, least)) in enumerate(PATTERNS.items())
+                  for m in pattern.finditer(text) if len(m[m.lastindex or 0]) >= least)
+    starts, reached = [s for s, *_ in base], [0, *itertools.accumulate((e for *_, e in base), max)]
     added = [(start, len(PATTERNS), "novel", end) for start, end in candidates(text)
-             if not any(s < end and start < e for s, _, _, e in base)
-             and novelty(text, start, end, compressor) >= NOVELTY]
-    return sorted(base), sorted(added)
+             if reached[bisect.bisect_left(starts, end)] <= start and novelty(text, start, end, compressor) >= NOVELTY]
+    return base, sorted(added)
 
 
 def _joined(spans: list) -> str:
