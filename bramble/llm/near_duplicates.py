@@ -100,12 +100,17 @@ def compared_with_leaders(members: DataFrame, sets: DataFrame) -> tuple[DataFram
     right = sets.select(F.col("text_key").alias("b"), F.col("shingles").alias("of_b"))
     compared = stored(asked.join(right, "b").join(left, "a").select(
         "a", "b", "n", F.size("of_a").alias("size_a"), F.size("of_b").alias("size"),
-        F.array_union(F.array_except("of_a", "of_b"), F.array_except("of_b", "of_a")).alias("deviations")), "near-compared")
-    links = compared.where((F.col("a") != F.col("b")) & (F.size("deviations") <= allowed(F.col("size_a") + F.col("size"))))
-    return links.select("a", "b"), compared.where("n > 2").select(
+        F.array_union(F.array_except("of_a", "of_b"), F.array_except("of_b", "of_a")).alias("deviations")).withColumn(
+        "near", F.size("deviations") <= allowed(F.col("size_a") + F.col("size"))), "near-compared")
+    return compared.where("near and a != b").select("a", "b"), unsettled(compared, "a").where("n > 2").select(
         F.xxhash64("a").alias("bucket"), F.col("b").alias("text_key"), "size", "deviations")
 
 
+def unsettled(tested: DataFrame, key: str) -> DataFrame:
+    """The rows of those buckets in which not all texts are ``near`` the one they were compared with."""
+    return tested.join(tested.where("not near").select(key).distinct(), key, "left_semi")
+
+
 def allowed(sizes: Column) -> Column:
     """In how many shingles two similar texts can differ, given the sum of their sizes."""
     return (1 - SIMILARITY) / (1 + SIMILARITY) * sizes + 1e-6
@@ -136,16 +141,17 @@ def split_buckets(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     shared = F.ceil(F.greatest(F.lit(1.0), (F.col("excess") + F.when(F.col("near"), -F.col("least")).otherwise(F.col("least"))) / 2) - 1e-3)
     rarity = held.select("bucket", "shingle", F.when(F.expr("2 * f > n"), F.expr("n - f")).otherwise(F.col("f")).alias("f")).where("f > 1")
     text = Window.partitionBy("bucket", "text_key")
-    meeting = (tested.withColumn("reach", F.size("deviations") - shared + 1).where("reach > 0")
-               .withColumn("shingle", F.explode("deviations")).join(rarity, ["bucket", "shingle"])
-               .withColumn("place", F.row_number().over(text.orderBy("f", "shingle")) + F.size("deviations") - F.count(F.lit(1)).over(text))
-               .where("place <= reach"))
-    smaller = stored(meeting.select(F.xxhash64("bucket", "shingle").alias("bucket"), "text_key", "size", "deviations",
-                                    F.when(F.col("near"), F.col("a")).otherwise(F.col("text_key")).alias("root")), "near-smaller")
+    root = F.when(F.col("near"), F.col("a")).otherwise(F.col("text_key")).alias("root")
+    meeting = (unsettled(tested, "bucket").where(shared <= F.size("deviations"))
+               .select("bucket", "text_key", root, (shared - 1).alias("last"), F.explode("deviations").alias("shingle"))
+               .join(rarity, ["bucket", "shingle"])  # without the deviations that a text has alone, its first ones
+               .withColumn("place", F.row_number().over(text.orderBy(F.desc("f"), F.desc("shingle")))).where("place > last"))
+    smaller = stored(meeting.select(F.xxhash64("bucket", "shingle").alias("bucket"), F.col("bucket").alias("outer"), "text_key", "root"), "near-smaller")
     # Buckets with the same texts do the same work, and those whose texts are in one group have none left.
     told = smaller.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n"),
                                          F.bit_xor(F.xxhash64("text_key")).alias("texts")).where("low < high")
-    open_ = smaller.join(told.groupBy("texts", "n").agg(F.min("bucket").alias("bucket")), "bucket", "left_semi").drop("root")
+    open_ = smaller.join(told.groupBy("texts", "n").agg(F.min("bucket").alias("bucket")), "bucket", "left_semi").select("bucket", "outer", "text_key").join(
+        tested.select(F.col("bucket").alias("outer"), "text_key", "size", "deviations"), ["outer", "text_key"]).drop("outer")
     return tested.where(F.col("near") & (F.col("a") != F.col("text_key"))).select("a", F.col("text_key").alias("b")), open_
 
 
