@@ -30,6 +30,7 @@ import sentencepiece
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
 
 from bramble.llm.tables import read
@@ -51,8 +52,7 @@ COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 RESULTS = [*COUNTS, "n_best", "count_sum", "groups_sha256"]
 _FOUND = pa.struct([*((name, pa.int64()) for name in COUNTS), ("groups_sha256", pa.string()), ("exact", pa.list_(pa.int32())),
                     ("pairs", pa.list_(pa.int64())), ("times", pa.list_(pa.int64()))])
-_FOUND_DDL = ("struct<n_a: bigint, n_b: bigint, n_groups: bigint, n_links: bigint, groups_sha256: string, "
-              "exact: array<int>, pairs: array<bigint>, times: array<bigint>>")
+_FOUND_DDL = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, exact array<int>, pairs array<long>, times array<long>"
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -188,13 +188,21 @@ def load_tokenizers(folder: str | None = None) -> Tokenizers:
     return Tokenizers(*(open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb").read() for name in (BYTE_FILE, PIECE_FILE)))
 
 
-def aligned(text: Column, tokenizers: Tokenizers) -> Column:
-    """Counts, the digest of the groups, A's ids in exact groups, and the other pairs with how often each is linked."""
+def aligned(texts: DataFrame, tokenizers: Tokenizers) -> DataFrame:
+    """``kept`` with what was ``found`` in ``text``.
 
-    def run(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([tokenizers.aligner.align(part.to_pylist()) for part in runs_of_texts(texts, STEP_BYTES)])
+    Found are counts, the digest of the groups, A's ids in exact groups, and the
+    other pairs with how often each is linked.
+    """
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for part in runs_of_texts(batch.column("text"), STEP_BYTES):
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("kept").slice(done, len(part)), tokenizers.aligner.align(part.to_pylist())], ["kept", "found"])
+                done += len(part)
 
-    return F.arrow_udf(run, _FOUND_DDL)(text)
+    return texts.select("kept", "text").mapInArrow(run, T.StructType([texts.schema["kept"], T.StructField("found", T.StructType.fromDDL(_FOUND_DDL))]))
 
 
 def exact_pair_counts(exact: DataFrame, tokenizers: Tokenizers) -> DataFrame:
@@ -242,8 +250,8 @@ def align_texts(documents: DataFrame, tokenizers: Tokenizers) -> DataFrame:
     empty digest.  Repeated rows each count.
     """
     keep = [c for c in documents.columns if c not in ("text", *RESULTS)]
-    found = stored(documents.select(F.struct(F.lit(0).alias("_"), *keep).alias("kept"), aligned(F.col("text"), tokenizers).alias("found"))
-                   .withColumn("row", F.monotonically_increasing_id()), "aligned-texts")
+    found = stored(aligned(documents.select(F.struct(F.lit(0).alias("_"), *keep).alias("kept"), "text"), tokenizers).withColumn(
+        "row", F.monotonically_increasing_id()), "aligned-texts")
     counts = stored(pair_counts(found, tokenizers), "best-pairs")
 
     aligner = tokenizers.aligner
