@@ -15,8 +15,9 @@ texts of the bucket hold.  Two texts differ in as many shingles as their
 deviations do, so a text whose deviations are few is compared with all others at
 once.  Any other two texts can only be similar if they share deviations.  They
 meet again in smaller buckets, one for each of their rarer deviations, with at
-most half the texts, until no two are left.  No link between groups is lost, and
-the work follows the number of texts rather than that of pairs.
+most half the texts, until a bucket has so few that their pairs are compared.
+No link between groups is lost, and the work follows the number of texts rather
+than that of pairs.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ from bramble.session import stored
 #: 25 bands of 5 registers miss a pair of similarity 0.8 once in 20,000 times.
 BANDS, ROWS = 25, 5
 SIMILARITY = 0.8
+#: Texts of a bucket up to which its pairs are compared one by one.
+FEW_TEXTS = 256
 
 
 def signatures(hashes: np.ndarray, weights: np.ndarray, bounds: np.ndarray, registers: int) -> np.ndarray:
@@ -91,8 +94,9 @@ def compared_with_leaders(members: DataFrame, sets: DataFrame) -> tuple[DataFram
     """Similar pairs (``a``, ``b``) of a bucket's leader and another text, and the buckets that hold more texts.
 
     The text with the largest ``weight`` leads.  Buckets with one leader are
-    merged.  Their texts come with ``size``, the number of their shingles, and
-    ``deviations`` from the leader.
+    merged.  Their texts come with ``size``, the number of their shingles, their
+    ``deviations`` from the leader, and ``root``: the leader for similar texts,
+    and the text itself for others.
     """
     heads = top_k_per_key(members, ["bucket"], [F.desc("weight"), F.col("text_key")], 1).select("bucket", F.col("text_key").alias("a"))
     asked = members.join(heads, "bucket").groupBy("a", F.col("text_key").alias("b")).agg(F.max("n").alias("n"))
@@ -103,7 +107,7 @@ def compared_with_leaders(members: DataFrame, sets: DataFrame) -> tuple[DataFram
         F.array_union(F.array_except("of_a", "of_b"), F.array_except("of_b", "of_a")).alias("deviations")).withColumn(
         "near", F.size("deviations") <= allowed(F.col("size_a") + F.col("size"))), "near-compared")
     return compared.where("near and a != b").select("a", "b"), unsettled(compared, "a").where("n > 2").select(
-        F.xxhash64("a").alias("bucket"), F.col("b").alias("text_key"), "size", "deviations")
+        F.xxhash64("a").alias("bucket"), F.col("b").alias("text_key"), "size", "deviations", F.when(F.col("near"), F.col("a")).otherwise(F.col("b")).alias("root"))
 
 
 def unsettled(tested: DataFrame, key: str) -> DataFrame:
@@ -150,11 +154,30 @@ def split_buckets(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     # Buckets with the same texts do the same work, and those whose texts are in one group have none left.
     told = smaller.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n"),
                                          F.bit_xor(F.xxhash64("text_key")).alias("texts")).where("low < high")
-    open_ = smaller.join(told.groupBy("texts", "n").agg(F.min("bucket").alias("bucket")), "bucket", "left_semi").select("bucket", "outer", "text_key").join(
+    open_ = smaller.join(told.groupBy("texts", "n").agg(F.min("bucket").alias("bucket")), "bucket", "left_semi").join(
         tested.select(F.col("bucket").alias("outer"), "text_key", "size", "deviations"), ["outer", "text_key"]).drop("outer")
     return tested.where(F.col("near") & (F.col("a") != F.col("text_key"))).select("a", F.col("text_key").alias("b")), open_
 
 
+def pairs_of_few(members: DataFrame) -> DataFrame:
+    """Similar pairs (``a``, ``b``) in buckets of bounded size, but for texts that have a ``root`` in common."""
+    a, b = members.alias("x"), members.alias("y")
+    apart = F.size("x.deviations") + F.size("y.deviations") - 2 * F.size(F.array_intersect("x.deviations", "y.deviations"))
+    alike = (F.col("x.text_key") < F.col("y.text_key")) & (F.col("x.root") != F.col("y.root")) & (apart <= allowed(F.col("x.size") + F.col("y.size")))
+    return a.join(b, (F.col("x.bucket") == F.col("y.bucket")) & alike).select(F.col("x.text_key").alias("a"), F.col("y.text_key").alias("b"))
+
+
+def settled(members: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Similar pairs found in the buckets of ``members``, and the smaller buckets that are left, if any."""
+    counted = stored(members.join(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")), "bucket"), "near-open")
+    links = stored(pairs_of_few(counted.where(F.col("n") <= FEW_TEXTS)), "near-links")
+    many = counted.where(F.col("n") > FEW_TEXTS).drop("n")
+    if many.isEmpty():
+        return links, None
+    more, smaller = split_buckets(many)
+    return links.unionByName(more), smaller
+
+
 def connected(links: DataFrame) -> DataFrame:
     """The smallest member (``root``) of each linked ``node``'s group.
 
@@ -198,10 +221,9 @@ def find_groups(documents: DataFrame) -> DataFrame:
 
     weights = members.groupBy("text_key").agg(F.sum("n").alias("weight"))
     links, open_ = compared_with_leaders(members.join(weights, "text_key"), sets)
-    open_ = stored(open_, "near-open")
-    while not open_.isEmpty():
-        more, open_ = split_buckets(open_)
-        links, open_ = links.unionByName(more), stored(open_, "near-open")
+    while open_ is not None:
+        more, open_ = settled(open_)
+        links = links.unionByName(more)
 
     ids = rows.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"))
     joined = ids.join(connected(links).withColumnRenamed("node", "text_key"), "text_key", "left").select(
