@@ -263,7 +263,7 @@ def align_texts(documents: DataFrame, tokenizers: Tokenizers) -> DataFrame:
         of_id[:, row["a"]] = row["n"], row["best"]
 
     others = (found.select("row", F.explode(F.arrays_zip("found.pairs", "found.times")).alias("p"))
-              .select("row", F.col("p.pairs").alias("pair"), F.col("p.times").alias("times")).join(counts, "pair")
+              .select("row", F.col("p.pairs").alias("pair"), F.col("p.times").alias("times")).join(counts.hint("merge"), "pair")
               .groupBy("row").agg(F.sum(F.col("times") * F.col("n")).alias("more_sum"), F.sum(F.when(F.col("best"), F.col("times"))).alias("more_best")))
     totals = found.select("row", "kept", *(f"found.{c}" for c in (*COUNTS, "groups_sha256")),
                           exact_totals(F.col("found.exact"), *of_id).alias("exact")).join(others, "row", "left")
