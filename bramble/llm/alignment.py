@@ -39,7 +39,7 @@ from bramble.session import stored
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Bytes of text that a task aligns at once.
-STEP_BYTES = 2_000_000
+STEP_BYTES = 1_000_000
 
 #: How byte-level BPE splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
