@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from bramble.functions.time import epoch_to_local
 from bramble.operators.dedupe import latest_by_key
-from bramble.operators.logistic import compress_binary, fit_logit, newton_logit
+from bramble.operators.logistic import bootstrap_logits, compress_binary, fit_logit
 from bramble.operators.sequence import ordered_scan
 from bramble.session import scratch_path
 from bramble.sources.delimited import read_delimited, write_delimited
@@ -146,34 +146,18 @@ def conversion_bootstrap_band(spark: SparkSession, data_dir: str, replicates: in
     """Percentile band of the conversion curve over bootstrap refits.
 
     Each replicate reweights the compressed (x, label) counts with Poisson
-    draws (the Poisson bootstrap, which needs no global resampling) and is
-    refitted by Newton steps inside one pandas task; a replicate's group has
-    one row per distinct (x, label), not per session.  The band per X is the
-    percentile interval of the replicate curves.
+    draws (the Poisson bootstrap, which needs no global resampling).  Every
+    replicate has a curve, and the band per X is their percentile interval.
     """
     fit, compressed = _fit(spark, data_dir)
-    reps = compressed.withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))))
-
-    def refit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["x", "y"])  # the draws must not depend on the order of a shuffle
-        r = int(pdf["replicate"].iloc[0])
-        rng = np.random.default_rng([seed, r])
-        weights = rng.poisson(pdf["n"].to_numpy())
-        beta = newton_logit(pdf["x"].to_numpy(), pdf["y"].to_numpy(), weights.astype(float))
-        if beta is None:
-            return pd.DataFrame({"replicate": [], "X": [], "y_hat": []})
-        xs = np.arange(points, dtype=float)
-        return pd.DataFrame({"replicate": r, "X": xs, "y_hat": 1.0 / (1.0 + np.exp(-(beta[0] + beta[1] * xs)))})
-
-    curves = (reps.groupBy("replicate")
-              .applyInPandas(refit, "replicate int, X double, y_hat double"))
-    lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
-    band = curves.groupBy("X").agg(
-        F.percentile("y_hat", F.lit(lo)).alias("lower"),
-        F.percentile("y_hat", F.lit(hi)).alias("upper"),
-        F.count(F.lit(1)).alias("n_replicates"))
+    beta = bootstrap_logits(compressed, fit["estimate"], replicates, seed)
+    compressed.unpersist()
+    xs = np.arange(points, dtype=float)
+    curves = 1.0 / (1.0 + np.exp(-(beta[:, :1] + beta[:, 1:] * xs)))
+    lower, upper = np.quantile(curves, [(1 - level) / 2, (1 + level) / 2], axis=0)
+    band = spark.createDataFrame(pd.DataFrame({"X": xs, "lower": lower, "upper": upper, "n_replicates": replicates}))
     point = probability_curve(spark, fit["estimate"][0], fit["estimate"][1], points)
-    return point.join(band, "X", "left").select("X", "y_hat", "lower", "upper", "n_replicates")
+    return point.join(band, "X").select("X", "y_hat", "lower", "upper", "n_replicates")
 
 
 def pageviews_since_engagement(spark: SparkSession, data_dir: str) -> DataFrame:

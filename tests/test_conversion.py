@@ -103,3 +103,22 @@ def test_band_does_not_depend_on_partitions(spark, sf0001):
                       conv.conversion_bootstrap_band(spark, sf0001, replicates=20).orderBy("X").collect()])
     spark.conf.set("spark.sql.shuffle.partitions", before)
     assert bands[0] == bands[1]
+
+
+def test_every_resample_has_a_logit(spark):
+    import numpy as np
+    from bramble.operators.logistic import bootstrap_logits, newton_logit, resample_counts
+    # made-up counts: few rows in the overlap, so some resamples separate
+    rows = [(1.0, 0.0, 5.0), (2.0, 0.0, 3.0), (4.0, 0.0, 1.0), (3.0, 1.0, 2.0), (6.0, 1.0, 4.0)]
+    beta = bootstrap_logits(spark.createDataFrame(rows, "x double, y double, n double"), [-3.0, 1.0], 200, 7)
+    assert beta.shape == (200, 2) and np.isfinite(beta).all()
+    x, y, _ = np.array(rows).T
+    draws, separated = np.array([resample_counts(*r, 200, 7) for r in rows]), 0
+    for b, w in zip(beta, draws.T):
+        zeros, ones = x[(w > 0) & (y == 0)], x[(w > 0) & (y == 1)]
+        if not len(zeros) or not len(ones) or zeros.max() <= ones.min() or ones.max() <= zeros.min():
+            separated += 1
+        else:
+            alone = newton_logit(x, y, w.astype(float))
+            assert alone is None or np.allclose(b, alone, atol=1e-5)
+    assert 0 < separated < 200
