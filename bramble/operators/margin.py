@@ -7,18 +7,18 @@ For every model (a group of points and a penalty C) the primal problem
 is solved with the hinge replaced by a Huber-smoothed hinge of half-width h
 and h shrunk towards zero by continuation.  Points are first compressed
 exactly to distinct (group, features, label) rows with a multiplicity, which
-leaves the weighted objective unchanged.  A group whose compressed rows fit
-under a checked bound is solved on the driver with NumPy; a larger group is
-warm-started from a bounded seeded sample and then refined on all its rows by
-the distributed steps below.  The smoothed objective is at
-most C·n·h/4 above the exact one, so the last h is chosen to make that gap
-negligible relative to the objective.  With only a handful of features, each
-Newton step needs the gradient and the small Hessian of the objective: one
-grouped aggregation over the points (partial aggregation on the map side,
-one row per model reaching the driver).  A second aggregation evaluates the
-objective at a ladder of step lengths for a backtracking line search.  The
-points themselves never leave the executors, so a dataset holding a third
-of all rows costs no more than any other.
+leaves the weighted objective unchanged.  The smoothed objective is at most
+C·n·h/4 above the exact one, so the last h is chosen to make that gap
+negligible relative to the objective.
+
+Every group starts from the solution of a sample of bounded size, which one task
+solves with NumPy.  Newton steps over all of its points then refine it until
+none is left to take; a group that fits in the sample needs no step.  With only
+a handful of features, a step needs the gradient and the small Hessian: one
+grouped aggregation over the points.  A second one evaluates the objective at a
+ladder of step lengths for a backtracking line search.  Points never leave the
+executors.  The driver holds one row of coefficients per model, and a dataset
+holding a third of all rows costs no more than any other.
 """
 
 from __future__ import annotations
@@ -30,8 +30,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_MODELS = 100_000
+from bramble.operators.ranking import top_k_per_key
+
 LADDER = [2.0 ** -k for k in range(40)]
+#: Half-width of the smoothed hinge from which all points refine the solution of a sample.
+WIDENED = 0.05
 
 
 def smoothed_hinge(m: Column, h: Column) -> Column:
@@ -59,15 +62,13 @@ class MarginFitter:
     """
 
     def __init__(self, points: DataFrame, group_cols: Sequence[str], features: Sequence[str], label: str,
-                 c_values: Sequence[float], weight: str, start: pd.DataFrame | None = None,
-                 max_steps: int = 400, rel_gap: float = 1e-5):
+                 weight: str, start: pd.DataFrame, max_steps: int = 400, rel_gap: float = 1e-5):
         self.spark = points.sparkSession
         self.group_cols = list(group_cols)
         self.features = list(features)
         self.dim = len(self.features) + 1
         self.data = points.select(*self.group_cols, *[F.col(f).cast("double").alias(f) for f in self.features],
                                   F.col(label).cast("double").alias("_y"), F.col(weight).cast("double").alias("_w"))
-        self.c_values = [float(c) for c in c_values]
         self.max_steps = max_steps
         self.rel_gap = rel_gap
         self.start = start
@@ -86,7 +87,7 @@ class MarginFitter:
         return self.data.join(F.broadcast(table), self.group_cols)
 
     def _derivatives(self, state: pd.DataFrame) -> pd.DataFrame:
-        """Smoothed loss sum, gradient and Hessian sums of the loss per model."""
+        """Per model the smoothed and exact loss sums, and the gradient and Hessian sums of the smoothed one."""
         cols = self.group_cols + ["C", "h"] + [f"t{j}" for j in range(self.dim)]
         rows = self._with_params(state[cols])
         m = F.col("_y") * self._score("t")
@@ -96,7 +97,8 @@ class MarginFitter:
         w = F.col("_w")
         rows = rows.select("*", (w * smoothed_hinge(F.col("_m"), h)).alias("_l"), (w * _slope(F.col("_m"), h)).alias("_s"),
                            (w * _curvature(F.col("_m"), h)).alias("_c"))
-        aggs = [F.sum("_l").alias("loss"), F.sum("_w").alias("n")]
+        aggs = [F.sum("_l").alias("loss"), F.sum("_w").alias("n"),
+                F.sum(w * F.greatest(F.lit(0.0), 1 - F.col("_m"))).alias("hinge")]
         aggs += [F.sum(F.col("_s") * F.col("_y") * F.col(f"_x{j}")).alias(f"g{j}") for j in range(self.dim)]
         aggs += [F.sum(F.col("_c") * F.col(f"_x{j}") * F.col(f"_x{k}")).alias(f"H{j}_{k}")
                  for j in range(self.dim) for k in range(j, self.dim)]
@@ -112,15 +114,6 @@ class MarginFitter:
                 for i, t in enumerate(LADDER)]
         return rows.groupBy(*self.group_cols, "C").agg(*aggs).toPandas()
 
-    def _exact(self, state: pd.DataFrame) -> pd.DataFrame:
-        cols = self.group_cols + ["C"] + [f"t{j}" for j in range(self.dim)]
-        rows = self._with_params(state[cols])
-        m = F.col("_y") * self._score("t")
-        return (rows.groupBy(*self.group_cols, "C")
-                .agg(F.sum(F.col("_w") * F.greatest(F.lit(0.0), 1 - m)).alias("hinge"),
-                     F.sum("_w").cast("long").alias("n_obs"))
-                .toPandas())
-
     def fit(self) -> pd.DataFrame:
         """Refine the start table (group columns, C, t0..t{d}, h) on all rows.
 
@@ -129,7 +122,7 @@ class MarginFitter:
         key = self.group_cols + ["C"]
         models = self.start.to_dict("records")
         for m in models:
-            m.update(mu=1.0, done=False, der=None)
+            m.update(mu=1e-6, done=False, der=None, sampled=True)
         for self.steps in range(self.max_steps):
             live = [m for m in models if not m["done"]]
             if not live:
@@ -149,6 +142,9 @@ class MarginFitter:
                 if -(g @ newton) <= 1e-10 * max(1.0, abs(f)):
                     self._next_stage(m, f)
                     continue
+                if m["sampled"]:  # the sample's solution is not that of all points: widen the hinge again
+                    m.update(sampled=False, h=max(m["h"], WIDENED), der=None)
+                    continue
                 step = self._solve(hess, g, m["mu"])
                 m["_d"], m["_gd"] = step, float(g @ step)
                 search.append(m)
@@ -173,8 +169,15 @@ class MarginFitter:
                 m.update({f"t{j}": float(theta[j]) for j in range(self.dim)})
                 m["der"] = None
                 m["mu"] = max(m["mu"] / 10.0, 1e-12) if chosen[0] == 0 else m["mu"] * 10.0 ** min(chosen[0], 3)
-        state = pd.DataFrame([{k: m[k] for k in key + self._theta_cols()} for m in models])
-        out = state.merge(self._exact(state), on=key)
+        unfinished = [m for m in models if m["der"] is None]
+        if unfinished:
+            der = self._derivatives(pd.DataFrame(unfinished)[key + ["h"] + self._theta_cols()])
+            found = {tuple(r[k] for k in key): r for r in der.to_dict("records")}
+            for m in unfinished:
+                m["der"] = found[tuple(m[k] for k in key)]
+        out = pd.DataFrame([{**{k: m[k] for k in key + self._theta_cols()}, "hinge": m["der"]["hinge"],
+                             "n_obs": int(m["der"]["n"])} for m in models],
+                           columns=key + self._theta_cols() + ["hinge", "n_obs"])
         w2 = sum(out[f"t{j}"] ** 2 for j in range(self.dim - 1))
         out["objective"] = 0.5 * w2 + out["C"] * out["hinge"]
         return out.drop(columns=["hinge"])
@@ -226,7 +229,7 @@ def _dense_terms(x, y, w, c, theta, h):
 
 def solve_margin_dense(x: np.ndarray, y: np.ndarray, w: np.ndarray, c: float, rel_gap: float = 1e-5,
                        max_steps: int = 5000) -> tuple[np.ndarray, float]:
-    """Weighted smoothed-Newton solve on the driver; returns (θ = (w..., b), final h).
+    """Weighted smoothed-Newton solve of a sample; returns (θ = (w..., b), final h).
 
     ``x`` carries a trailing column of ones for the intercept.
     """
@@ -256,55 +259,41 @@ def solve_margin_dense(x: np.ndarray, y: np.ndarray, w: np.ndarray, c: float, re
 
 
 def fit_linear_margin(points: DataFrame, group_cols: Sequence[str], features: Sequence[str], label: str,
-                      c_values: Sequence[float], max_local_rows: int = 200_000, seed: int = 7) -> pd.DataFrame:
+                      c_values: Sequence[float], sample_rows: int = 20_000, seed: int = 7) -> pd.DataFrame:
     """Fitted models as a small pandas table: group columns, C, t0..t{d}, objective, n_obs.
 
     ``label`` holds +1 or −1; rows with a null feature must be removed first.
+    Rows with a null in a group column belong to no model.
     """
     group_cols, features = list(group_cols), list(features)
-    compact = (points.groupBy(*group_cols, *features, label).agg(F.count(F.lit(1)).alias("_n"))
-               .persist())
-    sizes = compact.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("rows"), F.sum("_n").alias("n"))
-    sizes = sizes.limit(MAX_MODELS + 1).toPandas()
-    if len(sizes) > MAX_MODELS:
-        raise ValueError(f"more than {MAX_MODELS} groups; fit them in batches")
-    small = sizes[sizes["rows"] <= max_local_rows]
-    large = sizes[sizes["rows"] > max_local_rows]
-    results = []
+    compact = (points.dropna(subset=group_cols).groupBy(*group_cols, *features, label)
+               .agg(F.count(F.lit(1)).alias("_n")).persist())
     try:
-        if len(small):
-            local = compact.join(F.broadcast(compact.sparkSession.createDataFrame(small[group_cols])), group_cols)
-            results.append(_fit_local(local.toPandas(), group_cols, features, label, c_values))
-        if len(large):
-            fraction = (large.set_index(group_cols)["rows"].rdiv(max_local_rows / 2)).clip(upper=1.0)
-            starts = []
-            for k, frac in fraction.items():
-                k = k if isinstance(k, tuple) else (k,)
-                cond = F.lit(True)
-                for col, v in zip(group_cols, k):
-                    cond = cond & (F.col(col) == F.lit(v))
-                sample = compact.where(cond).sample(False, float(frac), seed).limit(max_local_rows).toPandas()
-                fit = _fit_local(sample, group_cols, features, label, c_values)
-                fit["h"] = 1.0
-                starts.append(fit.drop(columns=["objective", "n_obs"]))
-            fitter = MarginFitter(compact, group_cols, features, label, c_values, "_n", pd.concat(starts))
-            results.append(fitter.fit())
+        start = _sample_fits(compact, group_cols, features, label, c_values, sample_rows, seed).toPandas()
+        return MarginFitter(compact, group_cols, features, label, "_n", start).fit()
     finally:
         compact.unpersist()
-    return pd.concat(results, ignore_index=True)
-
-
-def _fit_local(pdf: pd.DataFrame, group_cols, features, label, c_values) -> pd.DataFrame:
-    out = []
-    for k, g in pdf.groupby(group_cols, sort=True):
-        k = k if isinstance(k, tuple) else (k,)
-        x = np.c_[g[features].to_numpy(dtype=float), np.ones(len(g))]
-        y = g[label].to_numpy(dtype=float)
-        w = g["_n"].to_numpy(dtype=float)
-        for c in c_values:
-            theta, h = solve_margin_dense(x, y, w, float(c))
-            hinge = w @ np.maximum(0.0, 1 - y * (x @ theta))
-            row = dict(zip(group_cols, k), C=float(c), **{f"t{j}": float(theta[j]) for j in range(len(theta))})
-            row.update(objective=0.5 * theta[:-1] @ theta[:-1] + c * hinge, n_obs=int(w.sum()), h=h)
-            out.append(row)
-    return pd.DataFrame(out).drop(columns=["h"])
+
+
+def _sample_fits(compact: DataFrame, group_cols: list[str], features: list[str], label: str,
+                 c_values: Sequence[float], sample_rows: int, seed: int) -> DataFrame:
+    """Group columns, C, t0..t{d} and h of each group's sample, whose weights add up to those of the group."""
+    sample = top_k_per_key(compact, group_cols, [F.xxhash64(F.lit(seed), *features, label), *map(F.col, features),
+                                                 F.col(label)], sample_rows, "_r")
+    totals = compact.groupBy(*group_cols).agg(F.sum("_n").alias("_total"))
+    thetas = [f"t{j}" for j in range(len(features) + 1)]
+
+    def solve(group: pd.DataFrame) -> pd.DataFrame:
+        x = np.c_[group[features].to_numpy(dtype=float), np.ones(len(group))]
+        y, w = group[label].to_numpy(dtype=float), group["_n"].to_numpy(dtype=float)
+        w *= group["_total"].iloc[0] / w.sum()
+        fits = [(float(c), *solve_margin_dense(x, y, w, float(c))) for c in c_values]
+        out = pd.DataFrame([(c, *theta, h) for c, theta, h in fits], columns=["C", *thetas, "h"])
+        for i, name in enumerate(group_cols):
+            out.insert(i, name, group[name].iloc[0])
+        return out
+
+    keys = compact.select(*group_cols).schema
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in keys]
+                       + [f"{name} double" for name in ["C", *thetas, "h"]])
+    return sample.join(totals, group_cols).groupBy(*group_cols).applyInPandas(solve, schema)

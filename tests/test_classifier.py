@@ -1,4 +1,4 @@
-"""Margin classifier: exact optimum on a known case, optimality by perturbation, both fit paths agree."""
+"""Margin classifier: exact optimum on a known case, optimality by perturbation, fits from a sample."""
 
 from __future__ import annotations
 
@@ -42,15 +42,16 @@ def test_fit_is_a_minimum(spark, sf0001):
                 assert best <= _objective(x, y, r.C, theta + rng.normal(size=3) * scale) * (1 + 1e-4)
 
 
-def test_distributed_path_matches_driver_path(spark):
+def test_all_points_refine_the_fit_of_a_sample(spark):
     rng = np.random.default_rng(3)
-    rows = [("s", float(a), float(b), 1.0 if a + b + rng.normal() * 0.5 > 0 else -1.0)
-            for a, b in rng.normal(size=(60, 2))]
+    rows = [(g, float(a), float(b), 1.0 if a + b + rng.normal() * 0.5 > 0 else -1.0)
+            for g, size in (("s", 400), ("t", 15), (None, 5)) for a, b in rng.normal(size=(size, 2))]
     df = spark.createDataFrame(rows, "g string, a double, b double, y double")
-    local = fit_linear_margin(df, ["g"], ["a", "b"], "y", [5.0]).iloc[0]
-    spread = fit_linear_margin(df, ["g"], ["a", "b"], "y", [5.0], max_local_rows=20).iloc[0]
-    assert spread.objective == pytest.approx(local.objective, rel=1e-4)
-    assert np.allclose([spread.t0, spread.t1, spread.t2], [local.t0, local.t1, local.t2], atol=1e-2)
+    whole = fit_linear_margin(df, ["g"], ["a", "b"], "y", [0.1]).set_index("g").sort_index()
+    refined = fit_linear_margin(df, ["g"], ["a", "b"], "y", [0.1], sample_rows=200).set_index("g").sort_index()
+    assert list(refined.index) == ["s", "t"] and list(refined["n_obs"]) == [400, 15]
+    assert np.allclose(refined["objective"], whole["objective"], rtol=1e-4)
+    assert np.allclose(refined[["t0", "t1", "t2"]], whole[["t0", "t1", "t2"]], atol=1e-2)
 
 
 def test_labels_match_sql(spark, sf001):
