@@ -6,7 +6,10 @@
     session start (an explicit rule on the row, so the result never depends
     on how deliveries are split into batches); the same allowance is the
     event-time watermark, which bounds the de-duplication and aggregation
-    state to the open days.
+    state to the open days.  A session's event time is its start, or its
+    arrival if that is earlier, so a session dated in the future counts on its
+    day but does not close the days of others.  Deliveries come in order of
+    arrival.  ``read_daily_traffic`` reads the table behind the update log.
 
 ``first_engagement``
     Per user, the earliest engagement and its type, kept current whatever
@@ -15,29 +18,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bramble.functions.time import epoch_to_local, instant_day, wall_clock_instant
-from bramble.streaming.sinks import write_update_log
+from bramble.streaming.sinks import read_update_log, write_update_log
 
-TRAFFIC_KEYS = ["day", "domain"]
+TRAFFIC_KEYS = ["event_day", "day", "domain"]
 FIRST_ENGAGEMENT_KEYS = ["user_id"]
 
 
 def daily_domain_traffic(sessions: DataFrame, allowed_lateness_days: int = 30) -> DataFrame:
-    """Streaming (day, domain, n_sessions, pageviews) over a session stream, in update mode."""
+    """Streaming (event_day, day, domain, n_sessions, pageviews) over a session stream, in update mode.
+
+    ``event_day`` differs from ``day`` only for sessions dated after their arrival.
+    """
     lateness = f"{allowed_lateness_days} days"
-    on_time = sessions.where(
-        F.col("received_at") <= F.timestamp_add("DAY", F.lit(allowed_lateness_days), F.col("session_start_date")))
-    distinct_rows = (on_time.withColumn("_event", wall_clock_instant(F.col("session_start_date")))
+    start, arrival = F.col("session_start_date"), F.col("received_at")
+    on_time = sessions.where(arrival <= F.timestamp_add("DAY", F.lit(allowed_lateness_days), start))
+    distinct_rows = (on_time.withColumn("_event", wall_clock_instant(F.least(start, arrival)))
                      .withWatermark("_event", lateness).dropDuplicates())
-    by_day = distinct_rows.groupBy(F.window("_event", "1 day").alias("w"),
+    by_day = distinct_rows.groupBy(F.window("_event", "1 day").alias("w"), start.cast("date").alias("day"),
                                    F.lower(F.trim(F.col("domain"))).alias("domain"))
     counted = by_day.agg(F.count(F.lit(1)).alias("n_sessions"),
                          F.coalesce(F.sum("pageviews"), F.lit(0)).cast("long").alias("pageviews"))
-    return counted.select(instant_day(F.col("w.start")).alias("day"), "domain", "n_sessions", "pageviews")
+    return counted.select(instant_day(F.col("w.start")).alias("event_day"), "day", "domain", "n_sessions", "pageviews")
+
+
+def read_daily_traffic(spark: SparkSession, path: str) -> DataFrame:
+    """The current (day, domain, n_sessions, pageviews) behind the update log at ``path``."""
+    log = read_update_log(spark, path, TRAFFIC_KEYS,
+                          "event_day date, day date, domain string, n_sessions bigint, pageviews bigint")
+    return log.groupBy("day", "domain").agg(F.sum("n_sessions").alias("n_sessions"), F.sum("pageviews").alias("pageviews"))
 
 
 def first_engagement(engagements: DataFrame) -> DataFrame:

@@ -77,8 +77,23 @@ def test_daily_traffic_drops_rows_past_the_allowance(spark):
     rows.write.parquet(landing)
     stream = spark.readStream.schema(SCHEMAS["web_sessions"]).parquet(landing)
     traffic.start_update_log(traffic.daily_domain_traffic(stream), out, ckpt, "traffic_test").awaitTermination()
-    got = read_update_log(spark, out, traffic.TRAFFIC_KEYS).select("day", "domain", "n_sessions", "pageviews")
-    assert [tuple(r) for r in got.collect()] == [(dt.date(2024, 3, 1), "x.example", 2, 3)]
+    assert [tuple(r) for r in traffic.read_daily_traffic(spark, out).collect()] == [(dt.date(2024, 3, 1), "x.example", 2, 3)]
+
+
+def test_a_session_dated_in_the_future_closes_no_day(spark):
+    work = scratch_path(spark, "future-test")
+    landing, out, ckpt = (os.path.join(work, p) for p in ("landing", "out", "checkpoint"))
+    deliveries = [
+        [("a", 1, D(2030, 1, 1, 10), 3, "x.example", D(2024, 3, 1, 11))],   # a wrong clock
+        [("b", 1, D(2024, 3, 1, 12), 2, "x.example", D(2024, 3, 2)), ("c", 1, D(2030, 1, 1, 9), 1, "x.example", D(2024, 3, 2))],
+        [("d", 1, D(2024, 3, 1, 13), 5, "x.example", D(2024, 3, 3))],
+    ]
+    for i, rows in enumerate(deliveries):
+        _sessions(spark, rows).write.parquet(os.path.join(landing, f"d{i}"))
+        stream = spark.readStream.schema(SCHEMAS["web_sessions"]).option("recursiveFileLookup", "true").parquet(landing)
+        traffic.start_update_log(traffic.daily_domain_traffic(stream), out, ckpt, f"future_{i}").awaitTermination()
+    assert sorted(map(tuple, traffic.read_daily_traffic(spark, out).collect())) == [
+        (dt.date(2024, 3, 1), "x.example", 2, 7), (dt.date(2030, 1, 1), "x.example", 2, 4)]
 
 
 def test_interaction_totals_count_a_redelivered_row_once(spark):
