@@ -6,7 +6,9 @@ fit then runs over a table whose size is the number of distinct regressor
 values rather than the number of rows.  The fit itself is MLlib's
 iteratively-reweighted least squares (``GeneralizedLinearRegression``) with
 the counts as weights, which gives the same estimates, standard errors and
-deviances as a fit on the raw rows.
+deviances as a fit on the raw rows.  The weights are scaled to at most 1
+for the fit: MLlib starts from fitted values next to each label when weights
+are large, and its steps then leave the region where they converge.
 """
 
 from __future__ import annotations
@@ -53,13 +55,14 @@ def check_overlap(compressed: DataFrame) -> dict:
 def fit_logit(compressed: DataFrame, max_iter: int = 100, tol: float = 1e-10) -> dict:
     """Fit P(y=1) = 1/(1+exp(-(b0 + b1 x))) on a compressed table."""
     counts = check_overlap(compressed)
-    data = VectorAssembler(inputCols=["x"], outputCol="features").transform(compressed)
+    most = compressed.agg(F.max("n")).first()[0]
+    data = VectorAssembler(inputCols=["x"], outputCol="features").transform(compressed.withColumn("n", F.col("n") / most))
     glr = GeneralizedLinearRegression(family="binomial", link="logit", labelCol="y",
                                       weightCol="n", featuresCol="features", regParam=0.0,
                                       maxIter=max_iter, tol=tol, fitIntercept=True)
     model = glr.fit(data)
     summary = model.summary
-    se = list(summary.coefficientStandardErrors)
+    se = [e / most ** 0.5 for e in summary.coefficientStandardErrors]
     est = [float(model.intercept), float(model.coefficients[0])]
     std = [float(se[-1]), float(se[0])]
     z = [e / s if s > 0 else float("nan") for e, s in zip(est, std)]
@@ -157,7 +160,8 @@ def bootstrap_logits(compressed: DataFrame, start: list[float], replicates: int,
 
         loss, g0, g1, h00, h01, h11 = summed(terms, _SUMS, F.sum)[_SUMS].to_numpy().T
         loss = loss + penalty * (now ** 2).sum(1) / 2
-        worse = loss > best + 1e-9 * np.abs(best, where=np.isfinite(best), out=np.zeros(replicates))
+        # a loss that is not a number counts as worse
+        worse = ~(loss <= best + 1e-9 * np.abs(best, where=np.isfinite(best), out=np.zeros(replicates)))
         g0, g1, h00, h11 = g0 + penalty * now[:, 0], g1 + penalty * now[:, 1], h00 + penalty, h11 + penalty
         det = h00 * h11 - h01 ** 2
         newton = -np.column_stack([h11 * g0 - h01 * g1, h00 * g1 - h01 * g0]) / det[:, None]

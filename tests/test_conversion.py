@@ -122,3 +122,23 @@ def test_every_resample_has_a_logit(spark):
             alone = newton_logit(x, y, w.astype(float))
             assert alone is None or np.allclose(b, alone, atol=1e-5)
     assert 0 < separated < 200
+
+
+def test_logit_of_many_rows_per_value(spark):
+    """Counts of thousands per value fit as well as counts of one."""
+    import numpy as np
+
+    from bramble.operators.logistic import bootstrap_logits, fit_logit, newton_logit
+    without = [249, 6405, 5921, 5625, 5188, 4891, 4623, 4501, 4112, 3858, 3597, 3446, 3214, 3050, 2821, 2554, 2496, 2266, 2215, 2061]
+    converted = [184, 3894, 3445, 3193, 3059, 2769, 2588, 2378, 2201, 2020, 1906, 1772, 1606, 1556, 1436, 1387, 1348, 1216, 1141, 1084]
+    x, y = np.repeat(np.arange(20.0), 2), np.tile([0.0, 1.0], 20)
+    n = np.column_stack([without, converted]).ravel().astype(float)
+    table = spark.createDataFrame([tuple(map(float, r)) for r in zip(x, y, n)], "x double, y double, n double")
+    fit, expected = fit_logit(table), newton_logit(x, y, n)
+    assert np.allclose(fit["estimate"], expected, rtol=1e-6)
+    p = 1 / (1 + np.exp(-(expected[0] + expected[1] * x)))
+    design = np.column_stack([np.ones_like(x), x])
+    covariance = np.linalg.inv((design * (n * p * (1 - p))[:, None]).T @ design)
+    assert np.allclose(fit["std_error"], np.sqrt(np.diag(covariance)), rtol=1e-4)
+    found = bootstrap_logits(table, fit["estimate"], 20, 1)
+    assert np.isfinite(found).all() and np.abs(found[:, 1] - expected[1]).max() < 0.01
