@@ -1,24 +1,26 @@
-"""Linear soft-margin classifiers fitted by distributed Newton steps.
+"""Linear soft-margin classifiers fitted to any number of points by shrinking cells.
 
 For every model (a group of points and a penalty C) the primal problem
 
     minimise 0.5·|w|² + C·Σᵢ max(0, 1 − yᵢ(w·xᵢ + b))      (b unpenalised)
 
-is solved with the hinge replaced by a Huber-smoothed hinge of half-width h
-and h shrunk towards zero by continuation.  Points are first compressed
-exactly to distinct (group, features, label) rows with a multiplicity, which
-leaves the weighted objective unchanged.  The smoothed objective is at most
-C·n·h/4 above the exact one, so the last h is chosen to make that gap
-negligible relative to the objective.
-
-Every group starts from the solution of a sample of bounded size, which one task
-solves with NumPy.  Newton steps over all of its points then refine it until
-none is left to take; a group that fits in the sample needs no step.  With only
-a handful of features, a step needs the gradient and the small Hessian: one
-grouped aggregation over the points.  A second one evaluates the objective at a
-ladder of step lengths for a backtracking line search.  Points never leave the
-executors.  The driver holds one row of coefficients per model, and a dataset
-holding a third of all rows costs no more than any other.
+is solved to a proven gap.  The hinge is convex, so a cell of points with one
+label that is replaced by its mean, weighted by its size, never costs more than
+its points do.  The least cost over the cells is therefore a lower bound of
+the least cost over the points, and the two differ only by cells that reach across
+the kink of the hinge.
+
+Each pass over the points measures the current classifier exactly and cuts new
+cells, as wide as a fixed share of their distance from its kink: fine where the
+boundary will move, coarse where it will not.  Their number grows with the square
+root of the number of points, so one task solves a model's cells with NumPy.  Passes
+end when cost and bound agree, usually after two or three.  The first classifier
+comes from a sample of bounded size; a group that fits in it needs one pass.
+
+A task's solution replaces the hinge by a Huber-smoothed hinge of half-width h, with
+h shrunk towards zero by continuation.  Its cost is at most C·n·h/4 above the exact
+one, so the last h is chosen to make that gap negligible relative to the objective.
+Points never leave the executors.  The driver holds one row per model.
 """
 
 from __future__ import annotations
@@ -33,185 +35,10 @@ from pyspark.sql import functions as F
 from bramble.operators.ranking import top_k_per_key
 
 LADDER = [2.0 ** -k for k in range(40)]
-#: Half-width of the smoothed hinge from which all points refine the solution of a sample.
-WIDENED = 0.05
-
-
-def smoothed_hinge(m: Column, h: Column) -> Column:
-    """Huber-smoothed hinge of the margin ``m``: exact hinge outside [1 − h, 1 + h]."""
-    return (F.when(m >= 1 + h, F.lit(0.0))
-            .when(m <= 1 - h, 1 - m)
-            .otherwise((1 + h - m) * (1 + h - m) / (4 * h)))
-
-
-def _slope(m: Column, h: Column) -> Column:
-    return (F.when(m >= 1 + h, F.lit(0.0))
-            .when(m <= 1 - h, F.lit(-1.0))
-            .otherwise(-(1 + h - m) / (2 * h)))
-
-
-def _curvature(m: Column, h: Column) -> Column:
-    return F.when((m > 1 - h) & (m < 1 + h), 1 / (2 * h)).otherwise(F.lit(0.0))
-
-
-class MarginFitter:
-    """Fit one linear classifier per (group, C) over a point table.
-
-    ``points`` holds ``group_cols``, numeric ``features`` without nulls and
-    ``label`` in {−1, +1}.
-    """
-
-    def __init__(self, points: DataFrame, group_cols: Sequence[str], features: Sequence[str], label: str,
-                 weight: str, start: pd.DataFrame, max_steps: int = 400, rel_gap: float = 1e-5):
-        self.spark = points.sparkSession
-        self.group_cols = list(group_cols)
-        self.features = list(features)
-        self.dim = len(self.features) + 1
-        self.data = points.select(*self.group_cols, *[F.col(f).cast("double").alias(f) for f in self.features],
-                                  F.col(label).cast("double").alias("_y"), F.col(weight).cast("double").alias("_w"))
-        self.max_steps = max_steps
-        self.rel_gap = rel_gap
-        self.start = start
-
-    def _x(self, j: int) -> Column:
-        return F.col(self.features[j]) if j < len(self.features) else F.lit(1.0)
-
-    def _score(self, prefix: str) -> Column:
-        expr = F.col(f"{prefix}{self.dim - 1}")
-        for j in range(self.dim - 1):
-            expr = expr + F.col(f"{prefix}{j}") * self._x(j)
-        return expr
-
-    def _with_params(self, params: pd.DataFrame) -> DataFrame:
-        table = self.spark.createDataFrame(params)
-        return self.data.join(F.broadcast(table), self.group_cols)
-
-    def _derivatives(self, state: pd.DataFrame) -> pd.DataFrame:
-        """Per model the smoothed and exact loss sums, and the gradient and Hessian sums of the smoothed one."""
-        cols = self.group_cols + ["C", "h"] + [f"t{j}" for j in range(self.dim)]
-        rows = self._with_params(state[cols])
-        m = F.col("_y") * self._score("t")
-        rows = rows.select(*self.group_cols, "C", "h", *[self._x(j).alias(f"_x{j}") for j in range(self.dim)],
-                           "_y", "_w", m.alias("_m"))
-        h = F.col("h")
-        w = F.col("_w")
-        rows = rows.select("*", (w * smoothed_hinge(F.col("_m"), h)).alias("_l"), (w * _slope(F.col("_m"), h)).alias("_s"),
-                           (w * _curvature(F.col("_m"), h)).alias("_c"))
-        aggs = [F.sum("_l").alias("loss"), F.sum("_w").alias("n"),
-                F.sum(w * F.greatest(F.lit(0.0), 1 - F.col("_m"))).alias("hinge")]
-        aggs += [F.sum(F.col("_s") * F.col("_y") * F.col(f"_x{j}")).alias(f"g{j}") for j in range(self.dim)]
-        aggs += [F.sum(F.col("_c") * F.col(f"_x{j}") * F.col(f"_x{k}")).alias(f"H{j}_{k}")
-                 for j in range(self.dim) for k in range(j, self.dim)]
-        return rows.groupBy(*self.group_cols, "C").agg(*aggs).toPandas()
-
-    def _ladder(self, state: pd.DataFrame) -> pd.DataFrame:
-        """Smoothed loss sums at θ + t·d for every step length t of the ladder."""
-        cols = self.group_cols + ["C", "h"] + [f"t{j}" for j in range(self.dim)] + [f"d{j}" for j in range(self.dim)]
-        rows = self._with_params(state[cols])
-        rows = rows.select(*self.group_cols, "C", "h", (F.col("_y") * self._score("t")).alias("_m0"),
-                           (F.col("_y") * self._score("d")).alias("_dm"), "_w")
-        aggs = [F.sum(F.col("_w") * smoothed_hinge(F.col("_m0") + F.lit(t) * F.col("_dm"), F.col("h"))).alias(f"l{i}")
-                for i, t in enumerate(LADDER)]
-        return rows.groupBy(*self.group_cols, "C").agg(*aggs).toPandas()
-
-    def fit(self) -> pd.DataFrame:
-        """Refine the start table (group columns, C, t0..t{d}, h) on all rows.
-
-        Returns one row per model: group columns, C, coefficients, objective, n_obs.
-        """
-        key = self.group_cols + ["C"]
-        models = self.start.to_dict("records")
-        for m in models:
-            m.update(mu=1e-6, done=False, der=None, sampled=True)
-        for self.steps in range(self.max_steps):
-            live = [m for m in models if not m["done"]]
-            if not live:
-                break
-            stale = [m for m in live if m["der"] is None]
-            if stale:
-                der = self._derivatives(pd.DataFrame([{k: m[k] for k in key + ["h"] + self._theta_cols()}
-                                                      for m in stale]))
-                found = {tuple(r[k] for k in key): r for r in der.to_dict("records")}
-                for m in stale:
-                    m["der"] = found[tuple(m[k] for k in key)]
-            search = []
-            for m in live:
-                f, g, hess = self._model_terms(m)
-                m["_f"] = f
-                newton = self._solve(hess, g, 1e-12)
-                if -(g @ newton) <= 1e-10 * max(1.0, abs(f)):
-                    self._next_stage(m, f)
-                    continue
-                if m["sampled"]:  # the sample's solution is not that of all points: widen the hinge again
-                    m.update(sampled=False, h=max(m["h"], WIDENED), der=None)
-                    continue
-                step = self._solve(hess, g, m["mu"])
-                m["_d"], m["_gd"] = step, float(g @ step)
-                search.append(m)
-            if not search:
-                continue
-            rows = pd.DataFrame([{**{k: m[k] for k in key + ["h"] + self._theta_cols()},
-                                  **{f"d{j}": m["_d"][j] for j in range(self.dim)}} for m in search])
-            ladder = {tuple(r[k] for k in key): r for r in self._ladder(rows).to_dict("records")}
-            for m in search:
-                r = ladder[tuple(m[k] for k in key)]
-                theta = np.array([m[c] for c in self._theta_cols()])
-                chosen = None
-                for i, t in enumerate(LADDER):
-                    wt = theta[:-1] + t * m["_d"][:-1]
-                    if 0.5 * wt @ wt + m["C"] * r[f"l{i}"] <= m["_f"] + 1e-4 * t * m["_gd"]:
-                        chosen = (i, t)
-                        break
-                if chosen is None:
-                    m["mu"] *= 100.0
-                    continue
-                theta = theta + chosen[1] * m["_d"]
-                m.update({f"t{j}": float(theta[j]) for j in range(self.dim)})
-                m["der"] = None
-                m["mu"] = max(m["mu"] / 10.0, 1e-12) if chosen[0] == 0 else m["mu"] * 10.0 ** min(chosen[0], 3)
-        unfinished = [m for m in models if m["der"] is None]
-        if unfinished:
-            der = self._derivatives(pd.DataFrame(unfinished)[key + ["h"] + self._theta_cols()])
-            found = {tuple(r[k] for k in key): r for r in der.to_dict("records")}
-            for m in unfinished:
-                m["der"] = found[tuple(m[k] for k in key)]
-        out = pd.DataFrame([{**{k: m[k] for k in key + self._theta_cols()}, "hinge": m["der"]["hinge"],
-                             "n_obs": int(m["der"]["n"])} for m in models],
-                           columns=key + self._theta_cols() + ["hinge", "n_obs"])
-        w2 = sum(out[f"t{j}"] ** 2 for j in range(self.dim - 1))
-        out["objective"] = 0.5 * w2 + out["C"] * out["hinge"]
-        return out.drop(columns=["hinge"])
-
-    def _theta_cols(self) -> list[str]:
-        return [f"t{j}" for j in range(self.dim)]
-
-    def _model_terms(self, m: dict) -> tuple[float, np.ndarray, np.ndarray]:
-        d, r, c = self.dim, m["der"], m["C"]
-        theta = np.array([m[col] for col in self._theta_cols()])
-        g = c * np.array([r[f"g{j}"] for j in range(d)])
-        g[:-1] += theta[:-1]
-        hess = np.zeros((d, d))
-        for j in range(d):
-            for k in range(j, d):
-                hess[j, k] = hess[k, j] = c * r[f"H{j}_{k}"]
-        hess[np.arange(d - 1), np.arange(d - 1)] += 1.0
-        return 0.5 * theta[:-1] @ theta[:-1] + c * r["loss"], g, hess
-
-    def _solve(self, hess: np.ndarray, g: np.ndarray, mu: float) -> np.ndarray:
-        damped = hess + np.eye(self.dim) * mu * max(1.0, np.abs(np.diag(hess)).max())
-        try:
-            return -np.linalg.solve(damped, g)
-        except np.linalg.LinAlgError:
-            return -np.linalg.lstsq(damped, g, rcond=None)[0]
-
-    def _next_stage(self, m: dict, f: float) -> None:
-        """Converged at this smoothing: shrink h until the smoothing gap is negligible."""
-        if m["C"] * m["der"]["n"] * m["h"] / 4 <= self.rel_gap * max(abs(f), 1e-12) or m["h"] < 1e-14:
-            m["done"] = True
-        else:
-            m["h"] *= 0.05
-            m["mu"] = 1e-6
-            m["der"] = None
+#: Cells per distance from the kink, and the finest halving of a group's extent.
+CELLS, FINEST = 4, 40
+#: Passes after which the best classifier so far is returned.
+MAX_PASSES = 50
 
 
 def _dense_terms(x, y, w, c, theta, h):
@@ -258,42 +85,115 @@ def solve_margin_dense(x: np.ndarray, y: np.ndarray, w: np.ndarray, c: float, re
     return theta, h
 
 
+def _hinge_cost(x: np.ndarray, y: np.ndarray, w: np.ndarray, c: float, theta: np.ndarray) -> float:
+    return float(0.5 * theta[:-1] @ theta[:-1] + c * (w @ np.maximum(0.0, 1 - y * (x @ theta))))
+
+
 def fit_linear_margin(points: DataFrame, group_cols: Sequence[str], features: Sequence[str], label: str,
-                      c_values: Sequence[float], sample_rows: int = 20_000, seed: int = 7) -> pd.DataFrame:
+                      c_values: Sequence[float], sample_rows: int = 20_000, seed: int = 7,
+                      rel_gap: float = 1e-5) -> pd.DataFrame:
     """Fitted models as a small pandas table: group columns, C, t0..t{d}, objective, n_obs.
 
     ``label`` holds +1 or −1; rows with a null feature must be removed first.
     Rows with a null in a group column belong to no model.
     """
     group_cols, features = list(group_cols), list(features)
-    compact = (points.dropna(subset=group_cols).groupBy(*group_cols, *features, label)
+    key, thetas = [*group_cols, "C"], [f"t{j}" for j in range(len(features) + 1)]
+    compact = (points.dropna(subset=group_cols)
+               .groupBy(*group_cols, *[F.col(f).cast("double").alias(f) for f in features], F.col(label).cast("double").alias(label))
                .agg(F.count(F.lit(1)).alias("_n")).persist())
     try:
-        start = _sample_fits(compact, group_cols, features, label, c_values, sample_rows, seed).toPandas()
-        return MarginFitter(compact, group_cols, features, label, "_n", start).fit()
+        live = _sample_fits(compact, group_cols, features, label, c_values, sample_rows, seed).toPandas()
+        best: dict[tuple, dict] = {}
+        for _ in range(MAX_PASSES):
+            if live.empty:
+                break
+            following = []
+            for r in _pass(compact, live, group_cols, features, label, rel_gap).toPandas().to_dict("records"):
+                model = tuple(r[k] for k in key)
+                if model not in best or r["objective"] < best[model]["objective"]:
+                    best[model] = {k: r[k] for k in [*key, *thetas, "objective", "n_obs"]}
+                if r["open"]:
+                    following.append({**{k: r[k] for k in live.columns}, **{t: r[f"next_{t}"] for t in thetas}, "bound": r["next_bound"]})
+            live = pd.DataFrame(following, columns=live.columns)
+        return pd.DataFrame(list(best.values()), columns=[*key, *thetas, "objective", "n_obs"])
     finally:
         compact.unpersist()
 
 
 def _sample_fits(compact: DataFrame, group_cols: list[str], features: list[str], label: str,
                  c_values: Sequence[float], sample_rows: int, seed: int) -> DataFrame:
-    """Group columns, C, t0..t{d} and h of each group's sample, whose weights add up to those of the group."""
+    """Group columns, C, t0..t{d}, each feature's extent e0.. and the bound of each group's sample.
+
+    The sample's weights add up to those of the group.  A bound on the cost over all
+    points follows only from a sample that holds them all; it is −∞ otherwise.
+    """
     sample = top_k_per_key(compact, group_cols, [F.xxhash64(F.lit(seed), *features, label), *map(F.col, features),
                                                  F.col(label)], sample_rows, "_r")
     totals = compact.groupBy(*group_cols).agg(F.sum("_n").alias("_total"))
-    thetas = [f"t{j}" for j in range(len(features) + 1)]
+    found = ["C", *[f"t{j}" for j in range(len(features) + 1)], *[f"e{j}" for j in range(len(features))], "bound"]
 
     def solve(group: pd.DataFrame) -> pd.DataFrame:
         x = np.c_[group[features].to_numpy(dtype=float), np.ones(len(group))]
         y, w = group[label].to_numpy(dtype=float), group["_n"].to_numpy(dtype=float)
+        whole = w.sum() == group["_total"].iloc[0]
         w *= group["_total"].iloc[0] / w.sum()
-        fits = [(float(c), *solve_margin_dense(x, y, w, float(c))) for c in c_values]
-        out = pd.DataFrame([(c, *theta, h) for c, theta, h in fits], columns=["C", *thetas, "h"])
+        extent = np.ptp(x[:, :-1], axis=0)
+        extent[~(extent > 0)] = 1.0
+        rows = []
+        for c in map(float, c_values):
+            theta = solve_margin_dense(x, y, w, c)[0]
+            rows.append((c, *theta, *extent, _hinge_cost(x, y, w, c, theta) if whole else -np.inf))
+        out = pd.DataFrame(rows, columns=found)
         for i, name in enumerate(group_cols):
             out.insert(i, name, group[name].iloc[0])
         return out
 
-    keys = compact.select(*group_cols).schema
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in keys]
-                       + [f"{name} double" for name in ["C", *thetas, "h"]])
+    schema = ", ".join([_typed(compact, group_cols)] + [f"{name} double" for name in found])
     return sample.join(totals, group_cols).groupBy(*group_cols).applyInPandas(solve, schema)
+
+
+def _typed(table: DataFrame, columns: Sequence[str]) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in table.select(*columns).schema)
+
+
+def _pass(compact: DataFrame, models: pd.DataFrame, group_cols: list[str], features: list[str], label: str,
+          rel_gap: float) -> DataFrame:
+    """Measure every model on all points; where its bound is not met (``open``), solve it again on new cells."""
+    d = len(features)
+    key, thetas = [*group_cols, "C"], [f"t{j}" for j in range(d + 1)]
+    table = compact.sparkSession.createDataFrame(
+        models, ", ".join([_typed(compact, group_cols)] + [f"{c} double" for c in models.columns[len(group_cols):]]))
+    score: Column = F.col(thetas[-1])
+    reach: Column = F.lit(0.0)
+    for j, f in enumerate(features):
+        score = score + F.col(f"t{j}") * F.col(f)
+        reach = reach + F.abs(f"t{j}") * F.col(f"e{j}")
+    rows = compact.join(F.broadcast(table), group_cols).select("*", (1 - F.col(label) * score).alias("_short"), reach.alias("_reach"))
+    # the power of two at or above the distance from the kink, as a share of the group's extent
+    level = F.when(F.col("_reach") > 0, F.greatest(F.lit(-float(FINEST)), F.least(F.lit(0.0), F.ceil(
+        F.log2(F.abs("_short") / F.col("_reach"))).cast("double")))).otherwise(F.lit(0.0))
+    rows = rows.withColumn("_level", F.coalesce(level, F.lit(-float(FINEST))))
+    cells = [F.floor(F.col(f) / F.col(f"e{j}") * CELLS * F.pow(F.lit(2.0), -F.col("_level"))).alias(f"_cell{j}")
+             for j, f in enumerate(features)]
+    n = F.col("_n")
+    means = rows.groupBy(*key, label, "_level", *cells).agg(
+        F.sum("_n").cast("double").alias("_w"), F.sum(n * F.greatest(F.lit(0.0), F.col("_short"))).alias("_hinge"),
+        *[(F.sum(n * F.col(f)) / F.sum("_n")).alias(f"_x{j}") for j, f in enumerate(features)])
+    given = list(models.columns)
+
+    def solve(group: pd.DataFrame) -> pd.DataFrame:
+        first, w = group.iloc[0], group["_w"].to_numpy()
+        theta, c = first[thetas].to_numpy(dtype=float), float(first["C"])
+        cost = float(0.5 * theta[:-1] @ theta[:-1] + c * group["_hinge"].sum())
+        out = {**{k: first[k] for k in given}, "objective": cost, "n_obs": int(w.sum()),
+               "open": bool(cost - first["bound"] > rel_gap * max(cost, 1e-12)), "next_bound": float(first["bound"])}
+        if out["open"]:
+            x, y = np.c_[group[[f"_x{j}" for j in range(d)]].to_numpy(), np.ones(len(group))], group[label].to_numpy()
+            theta = solve_margin_dense(x, y, w, c)[0]
+            out["next_bound"] = _hinge_cost(x, y, w, c, theta)
+        return pd.DataFrame([{**out, **{f"next_{t}": v for t, v in zip(thetas, theta)}}])
+
+    schema = ", ".join([_typed(table, given),
+                        "objective double, n_obs long, open boolean, next_bound double", *[f"next_{t} double" for t in thetas]])
+    return means.join(F.broadcast(table), key).groupBy(*key).applyInPandas(solve, schema)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bramble.operators.margin import fit_linear_margin
+from bramble.operators.margin import fit_linear_margin, solve_margin_dense
 from bramble.plans import classifier as K
 from tests.oracle import assert_matches
 
@@ -54,6 +56,24 @@ def test_all_points_refine_the_fit_of_a_sample(spark):
     assert np.allclose(refined[["t0", "t1", "t2"]], whole[["t0", "t1", "t2"]], atol=1e-2)
 
 
+def test_a_large_group_needs_few_jobs(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(3000, 2))
+    y = np.where(x @ [1.0, 0.5] + rng.normal(size=3000) * 0.4 > 0, 1.0, -1.0)
+    df = spark.createDataFrame([("g", float(a), float(b), float(c)) for (a, b), c in zip(x, y)], "g string, a double, b double, y double")
+    least, _ = solve_margin_dense(np.c_[x, np.ones(3000)], y, np.ones(3000), 10.0)
+    group = f"fit-{uuid.uuid4()}"
+    spark.sparkContext.setJobGroup(group, "one classifier")
+    try:
+        fit = fit_linear_margin(df, ["g"], ["a", "b"], "y", [10.0], sample_rows=100).iloc[0]
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs <= 40
+    assert fit.objective == pytest.approx(_objective(x, y, 10.0, np.array([fit.t0, fit.t1, fit.t2])), rel=1e-9)
+    assert fit.objective == pytest.approx(_objective(x, y, 10.0, least), rel=3e-5)
+
+
 def test_labels_match_sql(spark, sf001):
     assert_matches(K.signup_binary_labels(spark, sf001), K.SIGNUP_BINARY_LABELS_SQL, sf001)
 
