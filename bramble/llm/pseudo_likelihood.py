@@ -31,21 +31,30 @@ from bramble.session import stored
 #: Ids: the frequent words (at least so many), then the shared ids; one more id stands outside a text.
 FREQUENT, SHARED, WIDTH = 384, 128, 16
 OFFSETS = (-2, -1, 1, 2)
-_BATCH = 2048
+#: Words whose probabilities are computed at once, and words between two changes of the context tables.
+_SCORED, _LEARNT = 8192, 4096
+#: The most targets whose full changes a context vector takes at once; more of them are averaged.
+_NEAR = 64
 
 
 def id_sizes(distinct: int) -> tuple[int, int]:
     """How many frequent words have an id of their own, and how many ids a class has.
 
     The first follows the square root of the corpus's ``distinct`` words.
-    Classes grow with the ids, so that a prediction's two steps stay alike.
+    Classes grow with the ids, so that a prediction's two steps stay alike: the
+    number of ids in a class is the power of two nearest to the number of classes.
     """
     frequent, members = max(FREQUENT, isqrt(distinct)), 32
-    while members < SHARED and members ** 2 < 2 * (frequent + SHARED):
+    while members < SHARED and 2 * members ** 2 < frequent + SHARED:
         members *= 2
     return -(-frequent // members) * members, members
 
 
+def _sorting(ids: np.ndarray) -> np.ndarray:
+    """The stable order of ``ids``; small ones as 16-bit numbers, which numpy sorts in linear time."""
+    return np.argsort(ids.astype(np.uint16) if ids.max(initial=0) < 1 << 16 else ids, kind="stable")
+
+
 @dataclass
 class WindowNetwork:
     """Context tables per offset, and output layers with their bias as the last row.
@@ -74,11 +83,11 @@ class WindowNetwork:
     def first_shared(self) -> int:
         return self.outside - SHARED
 
-    def by_class(self, targets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """The positions of the targets of each class that occurs."""
-        order = np.argsort(targets, kind="stable")
-        cuts = np.searchsorted(targets[order], np.arange(0, self.outside + 1, self.members.shape[2]))
-        return ((c, order[a:b]) for c, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b)
+    def by_class(self, targets: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
+        """An order that puts the targets of each class together, and (class, start, stop) of those that occur."""
+        order = _sorting(targets)
+        cuts = np.searchsorted(targets[order], np.arange(0, self.outside + 1, self.members.shape[2])).tolist()
+        return order, [(c, a, b) for c, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
 
     def ids(self, hashes: np.ndarray) -> np.ndarray:
         shared = self.first_shared + (hashes % np.uint64(SHARED)).astype(np.int64)
@@ -95,37 +104,52 @@ class WindowNetwork:
         """Of each target, given the ids around it."""
         def chosen(hidden: np.ndarray, layer: np.ndarray, at: np.ndarray) -> np.ndarray:
             logits = hidden @ layer
-            return logits[np.arange(len(at)), at] - np.log(np.exp(logits).sum(axis=1))
+            own = logits[np.arange(len(at)), at]
+            return own - np.log(np.exp(logits, out=logits) @ np.ones(logits.shape[1], np.float32))
 
         out, members = np.empty(len(targets)), self.members.shape[2]
-        for a in range(0, len(targets), _BATCH):
-            hidden, target = self.hidden(windows[a:a + _BATCH]), targets[a:a + _BATCH]
+        for a in range(0, len(targets), _SCORED):
+            hidden, target = self.hidden(windows[a:a + _SCORED]), targets[a:a + _SCORED]
+            order, classes = self.by_class(target)
+            hidden, target = hidden[order], target[order]
             part = chosen(hidden, self.classes, target // members)
-            for c, rows in self.by_class(target):
-                part[rows] += chosen(hidden[rows], self.members[c], target[rows] % members)
-            out[a:a + _BATCH] = part
+            for c, i, j in classes:
+                part[i:j] += chosen(hidden[i:j], self.members[c], target[i:j] % members)
+            out[a + order] = part
         return out
 
     def learn(self, windows: np.ndarray, targets: np.ndarray, rate: float = 4.0, size: int = 512) -> None:
-        """One pass of gradient steps over small batches."""
-        def step(hidden: np.ndarray, layer: np.ndarray, at: np.ndarray, rate: np.float32) -> np.ndarray:
-            wrong = np.exp(hidden @ layer)
-            wrong /= wrong.sum(axis=1, keepdims=True)
-            wrong[np.arange(len(at)), at] -= 1
-            back = wrong @ layer[:-1].T
-            layer -= rate * (hidden.T @ wrong)
-            return back
-
-        members = self.members.shape[2]
-        for a in range(0, len(targets), size):
-            near, target = windows[a:a + size], targets[a:a + size]
-            pace, hidden = np.float32(rate / size), self.hidden(near)
-            back = step(hidden, self.classes, target // members, pace)
-            for c, rows in self.by_class(target):
-                back[rows] += step(hidden[rows], self.members[c], target[rows] % members, pace)
-            change = (pace * back * (1 - hidden[:, :-1] ** 2)).ravel()
-            for table, ids in zip(self.context, near.T):
-                np.subtract.at(table.reshape(-1), (ids[:, None] * WIDTH + np.arange(WIDTH)).ravel(), change)
+        """One pass of gradient steps over all targets.
+
+        A step of an output layer covers at most ``size`` targets.  The context
+        tables follow after every ``_LEARNT`` targets, so that most classes
+        have enough of them for one product.
+        """
+        pace, members = np.float32(rate / size), self.members.shape[2]
+
+        def steps(hidden: np.ndarray, layer: np.ndarray, at: np.ndarray, back: np.ndarray) -> None:
+            """Correct ``layer``, and add to ``back`` what each hidden value should change by."""
+            for a in range(0, len(at), size):
+                here = hidden[a:a + size]
+                wrong = here @ layer
+                total = np.exp(wrong, out=wrong) @ np.ones(wrong.shape[1], np.float32)
+                wrong[np.arange(len(here)), at[a:a + size]] -= total
+                share = (pace / total)[:, None]
+                back[a:a + size] += share * (wrong @ layer[:-1].T)
+                layer -= (wrong.T @ (share * here)).T
+
+        for a in range(0, len(targets), _LEARNT):
+            near, target = windows[a:a + _LEARNT], targets[a:a + _LEARNT]
+            hidden, back = self.hidden(near), np.zeros((len(target), WIDTH), np.float32)
+            steps(hidden, self.classes, target // members, back)
+            order, classes = self.by_class(target)
+            sorted_hidden, part, place = hidden.take(order, axis=0), back.take(order, axis=0), target[order] % members
+            for c, i, j in classes:
+                steps(sorted_hidden[i:j], self.members[c], place[i:j], part[i:j])
+            change = (part * (1 - sorted_hidden[:, :-1] ** 2)).T.astype(float)
+            for table, ids in zip(self.context, near.take(order, axis=0).T.copy()):
+                share = np.minimum(1, _NEAR / np.maximum(np.bincount(ids, minlength=len(table)), 1))
+                table -= (share * [np.bincount(ids, values, len(table)) for values in change]).T
 
 
 def untrained(words: np.ndarray, counts: np.ndarray, size: int) -> WindowNetwork:
