@@ -2,7 +2,7 @@
 
 Export files may arrive in any order and at any time.  A row re-delivered in a
 later batch is recognised by the de-duplication state, which keeps every row
-seen; on a cluster this state belongs in the RocksDB state store.  Rows are
+seen; ``traffic.start_update_log`` keeps this state on disk.  Rows are
 then summed per (client_id, link) with the latest export date seen.  The
 aggregation combines partially before its shuffle, so a page that holds a
 large share of the rows (one hot article) costs no more than any other.

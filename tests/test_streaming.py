@@ -118,3 +118,18 @@ def test_interaction_totals_count_a_redelivered_row_once(spark):
     # "1.10" and "1.1" are equal as numbers but are different clients
     assert got == [("1.1", "/blog/a-1/", 2, 1, 1, aug), ("1.10", "/blog/a-1/", 5, 2, 1, feb),
                    ("2.2", "/blog/a-1/", 7, 0, 0, jan)]
+
+
+def test_stream_state_is_kept_on_disk(spark):
+    work = scratch_path(spark, "disk-state-test")
+    schema = SCHEMAS["engagement_log"]
+    landing = os.path.join(work, "landing")
+    spark.createDataFrame([("u1", 1, 1_700_000_000, "signup", None, D(2023, 11, 20))], schema).write.parquet(landing)
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    query = traffic.start_update_log(traffic.first_engagement(spark.readStream.schema(schema).parquet(landing)),
+                                     os.path.join(work, "out"), os.path.join(work, "checkpoint"), "disk_state")
+    query.awaitTermination()
+    metrics = [name for p in query.recentProgress for op in p["stateOperators"] for name in op["customMetrics"]]
+    assert any(name.startswith("rocksdb") for name in metrics)
+    assert spark.conf.get(setting) == before
