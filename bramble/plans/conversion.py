@@ -17,13 +17,13 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bramble.functions.time import epoch_to_local
 from bramble.operators.dedupe import latest_by_key
 from bramble.operators.logistic import bootstrap_logits, compress_binary, fit_logit
-from bramble.operators.sequence import ordered_scan
+from bramble.operators.sequence import crowded_keys, ordered_scan
 from bramble.session import scratch_path
 from bramble.sources.delimited import read_delimited, write_delimited
 from bramble.sources.tables import read_table
@@ -164,11 +164,8 @@ def pageviews_since_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per session, pageviews accumulated since the previous engaged session.
 
     Sessions and engagements form one per-user stream ordered by time
-    (a session sorts before an engagement at the same instant).  A first
-    scan carries the running pageview total and the owning session of each
-    engagement (the latest session starting at or before it); a second scan
-    carries the total as of the latest earlier engagement, so the count
-    restarts after each engaged session.
+    (a session sorts before an engagement at the same instant).  Users with
+    very many rows are scanned day by day, all others in one piece.
     """
     sessions = session_rows(spark, data_dir)
     engagements = engagement_rows(spark, data_dir)
@@ -177,23 +174,37 @@ def pageviews_since_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
               .unionByName(engagements.select("user_id", F.col("engagement_time").alias("_t"),
                                               F.lit(1).alias("_kind"),
                                               F.lit(None).cast("int").alias("session_number"),
-                                              F.lit(None).cast("bigint").alias("pageviews"))))
+                                              F.lit(None).cast("bigint").alias("pageviews")))
+              .where(F.col("user_id").isNotNull()))
+    users = [read_table(spark, data_dir, table).select("user_id") for table in ("web_sessions", "engagement_log")]
+    crowded = crowded_keys(users[0].unionByName(users[1]), "user_id")
+    return (_since_engagement(stream.where(~crowded), None)
+            .unionByName(_since_engagement(stream.where(crowded), F.to_date("_t"))))
+
+
+def _since_engagement(stream: DataFrame, bucket: Column | None) -> DataFrame:
+    """The sessions of ``stream`` with their pageviews since the previous engaged session.
+
+    A first scan carries the running pageview total, whether a session came
+    before, and whether an engagement comes before the next session; a second
+    scan carries the total as of the latest earlier engagement that follows a
+    session, so the count restarts after each engaged session.  Sessions
+    without a start count as earlier than all others and drop out.
+    """
     order = ["_t", "_kind", "session_number"]
-    first = ordered_scan(stream, ["user_id"], order, bucket=F.to_date("_t"),
+    is_engagement = F.col("_kind") == 1
+    numbered = F.col("session_number").isNotNull()
+    first = ordered_scan(stream, ["user_id"], order, bucket,
                          sums={"_total": F.col("pageviews")},
-                         prev={"_owner": F.when(F.col("_kind") == 0, F.col("session_number"))})
-    second = ordered_scan(first, ["user_id"], order, bucket=F.to_date("_t"),
-                          prev={"_at_engagement": F.when((F.col("_kind") == 1) & F.col("_owner").isNotNull(),
-                                                         F.col("_total"))})
-    engaged = (second.where((F.col("_kind") == 1) & F.col("_owner").isNotNull())
-               .select("user_id", F.col("_owner").alias("session_number")).distinct()
-               .withColumn("is_engaged", F.lit(True)))
-    rows = second.where(F.col("_kind") == 0).select(
+                         prev={"_after_session": F.when(numbered, True)},
+                         following={"_engaged": F.when(is_engagement, True).when(numbered, False)})
+    first = first.where(F.col("_t").isNotNull())
+    second = ordered_scan(first, ["user_id"], order, bucket,
+                          prev={"_at_engagement": F.when(is_engagement & F.col("_after_session"), F.col("_total"))})
+    return second.where(~is_engagement).select(
         "user_id", "session_number", F.col("_t").alias("session_start_date"),
+        (numbered & F.coalesce(F.col("_engaged"), F.lit(False))).alias("is_engaged"),
         (F.col("_total") - F.coalesce(F.col("_at_engagement"), F.lit(0))).cast("bigint").alias("pageviews_since"))
-    return (rows.join(engaged, ["user_id", "session_number"], "left")
-            .select("user_id", "session_number", "session_start_date",
-                    F.coalesce(F.col("is_engaged"), F.lit(False)).alias("is_engaged"), "pageviews_since"))
 
 
 def session_renumbering(spark: SparkSession, data_dir: str) -> DataFrame:

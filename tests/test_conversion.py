@@ -7,7 +7,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from bramble.operators.sequence import ordered_scan
 from bramble.plans import conversion as conv
+from bramble.sources.tables import SCHEMAS
 from tests.oracle import assert_matches
 
 
@@ -95,6 +97,76 @@ def test_corrected_sessions_count_once(spark, odd):
         assert table.count() == table.select("user_id", "session_number").distinct().count()
 
 
+def _exchanged_rows(df):
+    """Rows that the written shuffles of ``df`` held, by Spark's own counts."""
+    df.collect()
+    found, plans = {}, [df._jdf.queryExecution().executedPlan()]
+    while plans:
+        plan = plans.pop()
+        name = plan.getClass().getSimpleName()
+        if name == "ShuffleExchangeExec":
+            found[plan.id()] = plan.metrics().apply("shuffleRecordsWritten").value()
+        if name == "AdaptiveSparkPlanExec":
+            plans.append(plan.executedPlan())
+        elif name.endswith("QueryStageExec"):
+            plans.append(plan.plan())
+        else:
+            plans += [plan.children().apply(i) for i in range(plan.children().size())]
+    return sum(found.values())
+
+
+def _write_logs(spark, folder, sessions, engagements):
+    full = [(u, n, t, None, None, "x.example", "/", None, pv, 0, t) for u, n, t, pv in sessions]
+    spark.createDataFrame(full, SCHEMAS["web_sessions"]).write.parquet(f"{folder}/web_sessions.parquet")
+    rows = [(u, 1, s, "signup", None, dt.datetime(2024, 3, 1)) for u, s in engagements]
+    spark.createDataFrame(rows, SCHEMAS["engagement_log"]).write.parquet(f"{folder}/engagement_log.parquet")
+
+
+def test_pageviews_since_moves_each_row_twice_at_most(spark, tmp_path):
+    start = dt.datetime(2024, 1, 1)
+    sessions = [(f"u{u}", n, start + dt.timedelta(days=n), 1) for u in range(2000) for n in range(1, 6)]
+    _write_logs(spark, tmp_path, sessions, [(f"u{u}", _epoch(12) + 86_400) for u in range(0, 2000, 10)])
+    table = conv.pageviews_since_engagement(spark, str(tmp_path))
+    assert _exchanged_rows(table) <= 2 * (len(sessions) + 200)
+
+
+def test_pageviews_since_for_a_busy_user_and_odd_rows(spark, tmp_path):
+    """A user with most of the rows is cut into days and counts like any other."""
+    start = dt.datetime(2024, 1, 1)
+    hour = lambda h: start + dt.timedelta(hours=h)
+    pattern = [(1, 3), (2, 4), (30, None), (31, 5), (60, 6)]
+    sessions = [(u, n, hour(h), pv) for u in ("busy", "quiet") for n, (h, pv) in enumerate(pattern, 1)]
+    sessions += [("busy", n, hour(100 + n), 1) for n in range(6, 400)]
+    sessions += [("odd", None, hour(1), 7), ("odd", 1, hour(3), 1), ("odd", 2, None, 1)]
+    sessions += [("late", None, hour(1), 2), ("late", 1, hour(3), 1)]
+    sessions += [(f"u{u}", 1, hour(1), 1) for u in range(40)]
+    at = lambda h: int(hour(h).replace(tzinfo=dt.timezone.utc).timestamp())
+    engagements = [(u, at(h)) for u in ("busy", "quiet") for h in (0, 2, 2, 50)]
+    engagements += [("odd", at(2)), ("odd", None), ("late", at(2)), (None, at(2))]
+    _write_logs(spark, tmp_path, sessions, engagements)
+    rows = conv.pageviews_since_engagement(spark, str(tmp_path)).collect()
+    got = {(r.user_id, r.session_number): (r.is_engaged, r.pageviews_since) for r in rows}
+    for user in ("busy", "quiet"):
+        assert [got[user, n] for n in range(1, 6)] == [(False, 3), (True, 7), (False, 0), (True, 5), (False, 6)]
+    assert got["busy", 399] == (False, 6 + 394)
+    # a session without a start counts before all others but drops out; an engagement needs a numbered session before it
+    assert got["odd", None] == (False, 8) and got["odd", 1] == (False, 1) and ("odd", 2) not in got
+    assert got["late", None] == (False, 2) and got["late", 1] == (False, 3)
+    assert len(rows) == len(sessions) - 1
+
+
+@pytest.mark.parametrize("by_day", [False, True])
+def test_scan_in_one_piece_and_by_day(spark, by_day):
+    day = lambda d, h: dt.datetime(2024, 1, d, h)
+    rows = [("a", day(1, 1), 1, None), ("a", day(1, 2), None, 5), ("a", day(2, 1), 2, None), ("a", day(4, 1), 4, 6),
+            ("b", day(1, 1), 8, 9)]
+    table = spark.createDataFrame(rows, "k string, t timestamp_ntz, v long, m long")
+    out = ordered_scan(table, ["k"], ["t"], F.to_date("t") if by_day else None, sums={"total": F.col("v")},
+                       prev={"before": F.col("m")}, key_max={"most": F.col("m")}, following={"after": F.col("m")})
+    got = [tuple(r)[4:] for r in out.orderBy("k", "t").collect()]
+    assert got == [(1, None, 6, 5), (1, None, 6, 6), (3, 5, 6, 6), (7, 5, 6, None), (8, None, 9, None)]
+
+
 def test_band_does_not_depend_on_partitions(spark, sf0001):
     bands, before = [], spark.conf.get("spark.sql.shuffle.partitions")
     for partitions in ("3", "8"):
