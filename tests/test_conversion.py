@@ -11,6 +11,7 @@ from bramble.operators.sequence import ordered_scan
 from bramble.plans import conversion as conv
 from bramble.sources.tables import SCHEMAS
 from tests.oracle import assert_matches
+from tests.shuffles import exchanged_rows
 
 
 def test_training_table_matches_sql(spark, sf001):
@@ -97,24 +98,6 @@ def test_corrected_sessions_count_once(spark, odd):
         assert table.count() == table.select("user_id", "session_number").distinct().count()
 
 
-def _exchanged_rows(df):
-    """Rows that the written shuffles of ``df`` held, by Spark's own counts."""
-    df.collect()
-    found, plans = {}, [df._jdf.queryExecution().executedPlan()]
-    while plans:
-        plan = plans.pop()
-        name = plan.getClass().getSimpleName()
-        if name == "ShuffleExchangeExec":
-            found[plan.id()] = plan.metrics().apply("shuffleRecordsWritten").value()
-        if name == "AdaptiveSparkPlanExec":
-            plans.append(plan.executedPlan())
-        elif name.endswith("QueryStageExec"):
-            plans.append(plan.plan())
-        else:
-            plans += [plan.children().apply(i) for i in range(plan.children().size())]
-    return sum(found.values())
-
-
 def _write_logs(spark, folder, sessions, engagements):
     full = [(u, n, t, None, None, "x.example", "/", None, pv, 0, t) for u, n, t, pv in sessions]
     spark.createDataFrame(full, SCHEMAS["web_sessions"]).write.parquet(f"{folder}/web_sessions.parquet")
@@ -127,7 +110,7 @@ def test_pageviews_since_moves_each_row_twice_at_most(spark, tmp_path):
     sessions = [(f"u{u}", n, start + dt.timedelta(days=n), 1) for u in range(2000) for n in range(1, 6)]
     _write_logs(spark, tmp_path, sessions, [(f"u{u}", _epoch(12) + 86_400) for u in range(0, 2000, 10)])
     table = conv.pageviews_since_engagement(spark, str(tmp_path))
-    assert _exchanged_rows(table) <= 2 * (len(sessions) + 200)
+    assert exchanged_rows(table) <= 2 * (len(sessions) + 200)
 
 
 def test_pageviews_since_for_a_busy_user_and_odd_rows(spark, tmp_path):
