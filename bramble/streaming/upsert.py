@@ -17,13 +17,16 @@ batch:
 2. locate the batch keys already stored: a join of the batch keys with the
    key columns of the table (a broadcast hash join when the batch is small,
    a shuffle join otherwise, chosen by adaptive execution);
-3. merge the stored rows of the touched days with the batch and write the
-   result to a staging folder named after the batch id;
-4. overwrite the touched days of the table from the staging folder.
-
-A replay of a batch whose staging write completed reuses the staging folder,
-so a stop between steps 3 and 4 resumes without recomputing from a
-half-written table.
+3. merge the batch with the stored rows of the days that it touches and the
+   table already holds, and write the result to a staging folder named after
+   the batch id;
+4. overwrite the touched days of the table: days already held from the
+   staging folder, new days from the batch.
+
+Overwriting a day removes its old files first, so a stop during step 4 can
+leave a held day missing from the table.  A replay of the batch then finds
+it in the staging folder.  New days have no rows but the batch's own, so they
+are written once.
 """
 
 from __future__ import annotations
@@ -41,49 +44,68 @@ SESSION_COLUMNS = ["user_id", "session_number", "session_start_date", "pageviews
 PREFERENCE = [("received_at", "max"), ("session_start_date", "max")]
 MAX_TOUCHED_DAYS = 100_000
 WRITERS_PER_DAY = 4
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"   # what Spark's writer calls the partition of nulls
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+def _path(spark: SparkSession, path: str):
+    """The Hadoop path and its file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def _has_success(spark: SparkSession, path: str) -> bool:
     """Whether a plain (non-dynamic) write to ``path`` committed."""
-    return _exists(spark, path.rstrip("/") + "/_SUCCESS")
+    marker, files = _path(spark, path.rstrip("/") + "/_SUCCESS")
+    return files.exists(marker)
+
+
+def _days_in(spark: SparkSession, path: str) -> set[str]:
+    """The days that the table at ``path`` holds, by the names of their folders."""
+    folder, files = _path(spark, path)
+    names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+    return {name.removeprefix("part_day=") for name in names if name.startswith("part_day=")}
+
+
+def _by_day(rows: DataFrame) -> DataFrame:
+    """One task per day and salt bucket writes each day's files.
+
+    That gives few files per day, and a day holding a large share of the batch
+    is still split four ways.
+    """
+    return rows.repartition("part_day", F.pmod(F.xxhash64(*SESSION_KEYS), F.lit(WRITERS_PER_DAY)))
 
 
 def merge_batch(batch: DataFrame, batch_id: int, table_dir: str, staging_root: str) -> None:
     """Merge one delivery batch into the table at ``table_dir``."""
     spark = batch.sparkSession
     staging = f"{staging_root.rstrip('/')}/batch_id={batch_id}"
-    if not _has_success(spark, staging):
-        incoming = latest_by_key(batch.select(*SESSION_COLUMNS), SESSION_KEYS, PREFERENCE)
-        # A dynamic partition overwrite leaves no _SUCCESS marker at the table
-        # root, so the table exists once its folder does.
-        if _exists(spark, table_dir):
-            table = spark.read.parquet(table_dir)
-            stored_keys = table.select(*SESSION_KEYS, "part_day")
-            placed = (incoming.join(stored_keys, SESSION_KEYS, "left")
-                      .withColumn("part_day", F.coalesce("part_day", F.to_date("session_start_date"))))
-            placed = placed.persist()
-            days = [r.part_day for r in placed.select("part_day").distinct().limit(MAX_TOUCHED_DAYS + 1).collect()]
-            if len(days) > MAX_TOUCHED_DAYS:
-                raise ValueError("a batch touches more days than the merge bound")
-            stored = table.where(F.col("part_day").isin(days)) if days else table.limit(0)
-            merged = latest_by_key(stored.unionByName(placed), SESSION_KEYS + ["part_day"], PREFERENCE)
-        else:
-            placed = None
-            merged = incoming.withColumn("part_day", F.to_date("session_start_date"))
-        # one task per day and salt bucket writes each day's files: few files per
-        # day, and a day holding a large share of the batch is still split four ways
-        salt = F.pmod(F.xxhash64(*SESSION_KEYS), F.lit(WRITERS_PER_DAY))
-        merged.repartition("part_day", salt).write.mode("overwrite").partitionBy("part_day").parquet(staging)
-        if placed is not None:
-            placed.unpersist()
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("part_day").parquet(table_dir))
+    replayed = _has_success(spark, staging)
+    held, staged = _days_in(spark, table_dir), _days_in(spark, staging) if replayed else set()
+    day = F.coalesce(F.col("part_day").cast("string"), F.lit(NO_DAY))
+
+    placed = latest_by_key(batch.select(*SESSION_COLUMNS), SESSION_KEYS, PREFERENCE)
+    stored = [spark.read.parquet(path) for path, days in ((table_dir, held), (staging, staged)) if days]
+    if stored:
+        keys = [rows.select(*SESSION_KEYS, "part_day") for rows in stored]
+        placed = placed.join(keys[0] if len(keys) == 1 else keys[0].union(keys[1]).distinct(), SESSION_KEYS, "left")
+        placed = placed.withColumn("part_day", F.coalesce("part_day", F.to_date("session_start_date"))).persist()
+    else:
+        placed = placed.withColumn("part_day", F.to_date("session_start_date"))
+
+    if held and not replayed:
+        touched = [r.day for r in placed.select(day.alias("day")).distinct().limit(MAX_TOUCHED_DAYS + 1).collect()]
+        if len(touched) > MAX_TOUCHED_DAYS:
+            raise ValueError("a batch touches more days than the merge bound")
+        staged = held.intersection(touched)
+        if staged:
+            both = stored[0].unionByName(placed).where(day.isin(sorted(staged)))
+            merged = latest_by_key(both, SESSION_KEYS + ["part_day"], PREFERENCE)
+            _by_day(merged).write.mode("overwrite").partitionBy("part_day").parquet(staging)
+    rows = _by_day(placed.where(~day.isin(sorted(staged))))
+    if staged:
+        rows = rows.unionByName(spark.read.parquet(staging))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part_day").parquet(table_dir)
+    placed.unpersist()
 
 
 def start_session_upsert(sessions: DataFrame, table_dir: str, checkpoint: str, name: str = "session_upsert",

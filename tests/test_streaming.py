@@ -43,6 +43,29 @@ def test_merge_batch_rules_and_replay(spark):
                    ("c", 7): (D(2024, 1, 3, 12), 4), ("d", 2): (D(2024, 1, 1, 23), None)}
 
 
+def test_new_days_are_written_once_and_held_days_survive_a_stop(spark, tmp_path):
+    table, staging = str(tmp_path / "table"), str(tmp_path / "staging")
+    row = lambda user, day, pageviews, received: (user, 1, day and D(2024, 1, day, 10), pageviews, "x.example",
+                                                  D(2024, 1, received))
+    upsert.merge_batch(_sessions(spark, [row("a", 1, 1, 2), row("b", 1, 2, 2), row("c", 2, 3, 3), row("n", None, 4, 3)]),
+                       0, table, staging)
+    second = _sessions(spark, [row("a", 3, 5, 4), row("d", 3, 6, 4), row("e", 4, 7, 4), row("m", None, 8, 4)])
+    upsert.merge_batch(second, 1, table, staging)
+    expected = {("a", 3, 5), ("b", 1, 2), ("c", 2, 3), ("d", 3, 6), ("e", 4, 7), ("n", None, 4), ("m", None, 8)}
+    read = lambda: sorted(((r.user_id, r.session_start_date and r.session_start_date.day, r.pageviews)
+                           for r in upsert.read_session_table(spark, table).collect()), key=str)
+    assert read() == sorted(expected, key=str)
+    days = lambda folder: {name.partition("=")[2] for name in os.listdir(folder) if name.startswith("part_day=")}
+    assert not os.path.exists(f"{staging}/batch_id=0")
+    assert days(f"{staging}/batch_id=1") == {"2024-01-01", upsert.NO_DAY}   # session a stays where it was stored first
+    assert days(table) == {f"2024-01-0{d}" for d in range(1, 5)} | {upsert.NO_DAY}
+    # a stop while days are replaced: one held day and one new day are missing
+    for day in ("2024-01-01", "2024-01-03"):
+        os.rename(f"{table}/part_day={day}", tmp_path / day)
+    upsert.merge_batch(second, 1, table, staging)
+    assert read() == sorted(expected, key=str)
+
+
 def test_first_engagement_resumes_after_restart(spark):
     work = scratch_path(spark, "first-engagement-test")
     landing, out, ckpt = (os.path.join(work, p) for p in ("landing", "out", "checkpoint"))
